@@ -22,19 +22,20 @@ TIE_BREAK = ["ts", "uid", "app_id", "area", "os", "channel", "log_type", "versio
 METRIC_NAMES = {"dau": "新增日活", "new_mid": "新增设备"}
 
 
-def first_startup(startups: DataFrame) -> DataFrame:
+def first_startup(startups: DataFrame, extra_keys: tuple = ()) -> DataFrame:
     """Each device's earliest whole startup row per UTC day.
 
     ``min`` over a struct ordered by the tie-break columns is an exact argmin
     that aggregates partially on the map side, so one hot device costs one row
     per map task, not a skewed shuffle.  Repeated rows do not change it.
+    ``extra_keys`` splits the result further (for example per load batch).
     """
     best = F.min(F.struct(*TIE_BREAK, "log_hour")).alias("best")
-    agg = startups.groupBy("log_date", "mid").agg(best)
+    agg = startups.groupBy("log_date", "mid", *extra_keys).agg(best)
     return agg.select(*[
         F.col(f"best.{c}").alias(c) if c not in ("mid", "log_date") else F.col(c)
         for c in DAU_COLUMNS
-    ])
+    ], *extra_keys)
 
 
 def unseen_devices(startups: DataFrame, cut: str) -> DataFrame:

@@ -30,14 +30,26 @@ def unique_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("entry_id").agg(first).select("entry_id", *[f"e.{c}" for c in rest])
 
 
-def routed_inserts(entries: DataFrame) -> DataFrame:
+def routed_entries(entries: DataFrame) -> DataFrame:
     """Non-empty INSERT entries on the order and order-line tables of the shop
-    schema, once per entry id.  Names compare exactly."""
+    schema, narrowed to the columns routing needs.  Names compare exactly."""
     keep = ((F.col("schema_name") == F.lit(SHOP_SCHEMA)) & (F.col("entry_type") == F.lit("ROWDATA"))
             & (F.col("event_type") == F.lit("INSERT")) & F.col("table_name").isin(*ROUTED_TABLES)
             & (F.size("after_rows") > F.lit(0)))
-    narrow = entries.where(keep).select("entry_id", "table_name", "arrival_ts", "after_rows")
-    return unique_entries(narrow)
+    return entries.where(keep).select("entry_id", "table_name", "arrival_ts", "after_rows")
+
+
+def routed_inserts(entries: DataFrame) -> DataFrame:
+    """``routed_entries`` once per entry id, at the earliest arrival."""
+    return unique_entries(routed_entries(entries))
+
+
+def images_of(routed: DataFrame) -> DataFrame:
+    """One after-image map per row of routed entries."""
+    rows = routed.select("entry_id", F.col("table_name").alias("topic"), "arrival_ts",
+                         F.posexplode("after_rows").alias("row_index", "row"))
+    return rows.select("entry_id", F.col("row_index").cast("int").alias("row_index"), "topic",
+                       "arrival_ts", F.map_from_entries("row").alias("image"))
 
 
 def cdc_filter_route(entries: DataFrame) -> DataFrame:
@@ -63,17 +75,24 @@ def cdc_explode_rows(entries: DataFrame) -> DataFrame:
 
 def cdc_after_image(entries: DataFrame) -> DataFrame:
     """Each inserted row's after-image folded into a name-to-value map."""
-    rows = routed_inserts(entries).select(
-        "entry_id", F.col("table_name").alias("topic"), "arrival_ts",
-        F.posexplode("after_rows").alias("row_index", "row"))
-    return rows.select("entry_id", F.col("row_index").cast("int").alias("row_index"), "topic",
-                       "arrival_ts", F.map_from_entries("row").alias("image"))
+    return images_of(routed_inserts(entries))
+
+
+def as_messages(images: DataFrame) -> DataFrame:
+    """After-images as topic messages: a JSON object of strings per row."""
+    return images.select("entry_id", "row_index", "topic", F.to_json("image").alias("value"))
 
 
 def cdc_messages(entries: DataFrame) -> DataFrame:
-    """One message per inserted row: the after-image as a JSON object of strings."""
-    return cdc_after_image(entries).select(
-        "entry_id", "row_index", "topic", F.to_json("image").alias("value"))
+    """One message per inserted row of the order and order-line tables."""
+    return as_messages(cdc_after_image(entries))
+
+
+def keyless(images: DataFrame) -> DataFrame:
+    """Images without an id, with the reason they are set aside."""
+    bad = images.where(F.col("image")["id"].isNull() | (F.col("image")["id"] == F.lit("")))
+    return bad.select("entry_id", "row_index", "topic", "arrival_ts",
+                      F.to_json("image").alias("value"), F.lit("no_key").alias("reason"))
 
 
 def _images(entries: DataFrame, table: str) -> DataFrame:
@@ -83,10 +102,7 @@ def _images(entries: DataFrame, table: str) -> DataFrame:
 
 def keyless_rows(entries: DataFrame) -> DataFrame:
     """Inserted order and line rows without an id, kept aside with a reason."""
-    images = cdc_after_image(entries).withColumn("id", F.col("image")["id"])
-    bad = images.where(F.col("id").isNull() | (F.col("id") == F.lit("")))
-    return bad.select("entry_id", "row_index", "topic", "arrival_ts",
-                      F.to_json("image").alias("value"), F.lit("no_key").alias("reason"))
+    return keyless(cdc_after_image(entries))
 
 
 def latest_by_id(images: DataFrame) -> DataFrame:

@@ -128,32 +128,37 @@ def log_rejects(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     return out.dropDuplicates(["log_offset"]) if dedupe else out
 
 
-def _typed_rows(raw: DataFrame, topic: str, fields, columns, route_on: str, dedupe: bool) -> DataFrame:
+def _typed_rows(raw: DataFrame, topic: str, fields, columns, route_on: str, dedupe: bool,
+                keep: tuple) -> DataFrame:
     env = with_envelope(raw, route_on).where(F.col("has_device") & (F.col("topic") == F.lit(topic)))
     members = [member_text(F.col("doc"), wire).alias(name) for wire, name in fields]
     out = env.select(
         "log_offset", *members, "ts",
         utc_date(F.col("ts")).alias("log_date"),
         utc_hour(F.col("ts")).alias("log_hour"),
+        *keep,
     )
-    out = out.select(*columns)
+    out = out.select(*columns, *keep)
     return out.dropDuplicates(["log_offset"]) if dedupe else out
 
 
-def parse_startup_logs(raw: DataFrame, route_on: str = "text", dedupe: bool = True) -> DataFrame:
+def parse_startup_logs(raw: DataFrame, route_on: str = "text", dedupe: bool = True,
+                       keep: tuple = ()) -> DataFrame:
     """Typed startup rows from logs routed to the startup topic.
 
     Members are read as text exactly as given; client ``ts`` values are ignored
     in favour of the receive time.  ``dedupe=False`` skips the offset shuffle
-    for callers whose result does not change under repeated rows.
+    for callers whose result does not change under repeated rows; ``keep``
+    carries raw columns along (a stream keeps its watermarked ``received_at``).
     """
-    return _typed_rows(raw, STARTUP_TOPIC, STARTUP_FIELDS, STARTUP_COLUMNS, route_on, dedupe)
+    return _typed_rows(raw, STARTUP_TOPIC, STARTUP_FIELDS, STARTUP_COLUMNS, route_on, dedupe, keep)
 
 
-def parse_event_logs(raw: DataFrame, route_on: str = "text", dedupe: bool = True) -> DataFrame:
+def parse_event_logs(raw: DataFrame, route_on: str = "text", dedupe: bool = True,
+                     keep: tuple = ()) -> DataFrame:
     """Typed event rows from logs routed to the event topic; page and item ids,
     JSON numbers on the wire, become text."""
-    return _typed_rows(raw, EVENT_TOPIC, EVENT_FIELDS, EVENT_COLUMNS, route_on, dedupe)
+    return _typed_rows(raw, EVENT_TOPIC, EVENT_FIELDS, EVENT_COLUMNS, route_on, dedupe, keep)
 
 
 def messages_as_logs(messages: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def within_bound(bound_minutes: int = JOIN_BOUND_MINUTES):
 
 
 def order_line_interval_join(orders: DataFrame, lines: DataFrame,
-                             bound_minutes: int = JOIN_BOUND_MINUTES) -> DataFrame:
+                             bound_minutes: int = JOIN_BOUND_MINUTES,
+                             keep_arrival: bool = False) -> DataFrame:
     """Lines joined to their order when both arrive within ``bound_minutes``.
 
     An inner join: lines and orders without a partner in time give nothing.
@@ -51,7 +52,8 @@ def order_line_interval_join(orders: DataFrame, lines: DataFrame,
     return joined.select(
         "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
         "sku_name", decimal_number("order_price").alias("sku_price"), "sku_num", "province_id",
-        order_date("create_time").alias("dt"))
+        order_date("create_time").alias("dt"),
+        *([F.col("l_arrival").alias("arrival_ts")] if keep_arrival else []))
 
 
 def order_line_full_join(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def user_ages(users: DataFrame, as_of: str) -> DataFrame:
     return users.select("id", user_age("birthday", as_of).alias("user_age"))
 
 
-def enrich_with_user(sales: DataFrame, users: DataFrame, as_of: str) -> DataFrame:
+def enrich_with_user(sales: DataFrame, users: DataFrame, as_of: str, extra: tuple = ()) -> DataFrame:
     """Add buyer gender, level and age; sales of unknown users are dropped.
 
     ``users`` is the user dimension with text ids.  Spark picks the join: a
@@ -91,7 +93,7 @@ def enrich_with_user(sales: DataFrame, users: DataFrame, as_of: str) -> DataFram
     """
     u = users.select(F.col("id").alias("user_id"), F.col("gender").alias("user_gender"),
                      "user_level", user_age("birthday", as_of).alias("user_age"))
-    return sales.join(u, "user_id", "inner").select(*ENRICHED_COLUMNS)
+    return sales.join(u, "user_id", "inner").select(*ENRICHED_COLUMNS, *extra)
 
 
 def _keyword_tokens(keyword: str) -> list[str]:
