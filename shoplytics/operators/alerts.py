@@ -131,3 +131,44 @@ def approx_device_accounts(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     coupons = events.where((F.col("event_id") == F.lit(COUPON)) & F.col("uid").isNotNull())
     return coupons.groupBy("log_date", "mid").agg(
         F.approx_count_distinct("uid", rsd).cast("double").alias("accounts"))
+
+
+def direct_coupons(startups: DataFrame, events: DataFrame) -> DataFrame:
+    """Coupon events taken straight after login, with no browsing in between.
+
+    Per device and account, in (ts, log_offset) order: a coupon is direct when
+    the account has started the app on that device before it and no other
+    action of that account on that device came between that start and the
+    coupon.  Window functions stream through each (device, account) history.
+    """
+    logins = startups.where(F.col("uid").isNotNull()).select(
+        "mid", "uid", "ts", "log_offset", F.lit("startup").alias("kind"),
+        F.lit(None).cast("string").alias("item_id"))
+    actions = events.where(F.col("uid").isNotNull()).select(
+        "mid", "uid", "ts", "log_offset", F.coalesce("event_id", F.lit("")).alias("kind"), "item_id")
+    history = logins.unionByName(actions)
+    pos = F.struct("ts", "log_offset")
+    upto = (Window.partitionBy("mid", "uid").orderBy("ts", "log_offset")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = history.select(
+        "*",
+        F.max(F.when(F.col("kind") == F.lit("startup"), pos)).over(upto).alias("last_login"),
+        F.max(F.when(~F.col("kind").isin("startup", COUPON), pos)).over(upto).alias("last_browse"))
+    direct = (F.col("kind") == F.lit(COUPON)) & F.col("last_login").isNotNull() & (
+        F.col("last_browse").isNull() | (F.col("last_browse") < F.col("last_login")))
+    return marked.where(direct).select("mid", "uid", "ts", "log_offset",
+                                       F.col("kind").alias("event_id"), "item_id")
+
+
+def coupon_alert_intended_rule(startups: DataFrame, events: DataFrame,
+                               min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Device-windows where at least ``min_accounts`` accounts took coupons
+    straight after logging in on that device, without browsing first.
+
+    This is the rule the alert job's requirement states (login, then coupon,
+    no browsing), as opposed to the window-wide click veto of
+    ``coupon_alert_rule``.
+    """
+    activity = device_window_activity(direct_coupons(startups, events))
+    return (activity.where(F.size("uids") >= F.lit(min_accounts))
+            .select("mid", "window_end", "uids", "item_ids"))

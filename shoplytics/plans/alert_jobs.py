@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import alerts, ingest
+from shoplytics.operators import alerts, graph, ingest
+from shoplytics.session import checkpoint_root
 from shoplytics.sources.tables import app_logs
 
 
@@ -44,3 +45,17 @@ def top_coupon_items_job(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_device_accounts_job(spark: SparkSession, base: str) -> DataFrame:
     return alerts.approx_device_accounts(event_rows(spark, base))
+
+
+def device_account_clusters_job(spark: SparkSession, base: str) -> DataFrame:
+    checkpoint_root(spark)
+    logs = app_logs(spark, base)
+    startups = ingest.parse_startup_logs(logs, dedupe=False).select("mid", "uid")
+    events = ingest.parse_event_logs(logs, dedupe=False).select("mid", "uid")
+    return graph.device_account_clusters(startups.unionByName(events))
+
+
+def coupon_alert_intended_rule_job(spark: SparkSession, base: str) -> DataFrame:
+    logs = app_logs(spark, base)
+    return alerts.coupon_alert_intended_rule(ingest.parse_startup_logs(logs, dedupe=False),
+                                             ingest.parse_event_logs(logs, dedupe=False))

@@ -177,3 +177,22 @@ EXACT_DEVICE_ACCOUNTS_SQL = "WITH " + _EVENTS + """
 SELECT log_date, mid, count(DISTINCT uid) AS accounts FROM events
 WHERE event_id = 'coupon' AND uid IS NOT NULL GROUP BY ALL
 """
+
+# Connected components by repeated min-label propagation until nothing changes
+# (a brute-force fixed point, bounded by the graph's diameter).
+DEVICE_ACCOUNT_CLUSTERS_SQL = "WITH RECURSIVE " + _LOG_ENV + """,
+rows AS (
+  SELECT json_extract_string(body, '$.mid') AS mid, json_extract_string(body, '$.uid') AS uid
+  FROM obj WHERE has_device),
+edges AS (SELECT DISTINCT '0' || mid AS a, '1' || uid AS b FROM rows WHERE uid IS NOT NULL AND uid <> ''),
+und AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+walk(v, r) AS (
+  SELECT a, a FROM und
+  UNION
+  SELECT u.b, w.r FROM walk w JOIN und u ON u.a = w.v),
+comp AS (SELECT v, min(r) AS label FROM walk GROUP BY v),
+sizes AS (SELECT label, count(*) FILTER (WHERE v LIKE '0%') AS devices,
+                 count(*) FILTER (WHERE v LIKE '1%') AS accounts FROM comp GROUP BY label)
+SELECT substring(c.v, 2) AS mid, substring(c.label, 2) AS cluster, s.devices, s.accounts
+FROM comp c JOIN sizes s USING (label) WHERE c.v LIKE '0%'
+"""
