@@ -84,22 +84,35 @@ def dau_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return table.read(spark)
 
 
-def cdc_route_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    root = run_dir(spark, "cdc_route_stream")
+def _route(spark: SparkSession, base: str, root: str) -> AppendTable:
     messages = AppendTable(f"{root}/messages", cdc_stream.MESSAGE_SCHEMA)
     topics = TopicSink(f"{root}/topics")
     _run(lambda: cdc_stream.start_cdc_route(change_log_stream(spark, base), messages, topics,
                                             f"{root}/checkpoint", trigger=ONCE))
-    return messages.read(spark)
+    return messages
+
+
+def cdc_route_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    messages = _route(spark, base, run_dir(spark, "cdc_route_stream"))
+    return messages.read(spark).drop("arrival_ts")
 
 
 def sale_detail_stream_job(spark: SparkSession, base: str, as_of: str = AGE_AS_OF) -> DataFrame:
+    """Change capture, row dedup and the sale join as three chained streams."""
     root = run_dir(spark, "sale_detail_stream")
-    table = AppendTable(f"{root}/sales", cdc_stream.SALE_SCHEMA)
+    messages = _route(spark, base, f"{root}/route")
     keyless = AppendTable(f"{root}/keyless", cdc_stream.KEYLESS_SCHEMA)
-    _run(lambda: cdc_stream.start_sale_detail(change_log_stream(spark, base),
-                                              lambda: user_dimension_scan(spark, base), as_of, table,
-                                              f"{root}/checkpoint", trigger=ONCE))
-    _run(lambda: cdc_stream.start_keyless(change_log_stream(spark, base), keyless,
-                                          f"{root}/keyless_checkpoint", trigger=ONCE), runs=1)
+    rows_path = f"{root}/rows"
+
+    def dedup():
+        rows_query, bad_query = cdc_stream.start_row_dedup(
+            cdc_stream.message_stream(spark, messages.path), rows_path, keyless, f"{root}/dedup_checkpoint",
+            trigger=ONCE)
+        bad_query.awaitTermination()
+        return rows_query
+
+    _run(dedup)
+    table = AppendTable(f"{root}/sales", cdc_stream.SALE_SCHEMA)
+    _run(lambda: cdc_stream.start_sale_join(spark, rows_path, lambda: user_dimension_scan(spark, base), as_of,
+                                            table, f"{root}/checkpoint", trigger=ONCE))
     return table.read(spark)

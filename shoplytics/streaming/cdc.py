@@ -1,19 +1,33 @@
-"""The change-capture job and the sale-detail job over the change-log topic."""
+"""The change-capture job and the sale-detail jobs over the change-log topic.
+
+Sale detail runs as three chained queries, like the shop's own pipeline of
+change capture feeding order and line topics:
+
+1. ``start_cdc_route``: change entries -> one message per inserted row, each
+   entry once at its earliest arrival (the message table and the topics);
+2. ``start_row_dedup``: messages -> order and line rows once per id, earliest
+   arrival first, into an exactly-once Parquet file sink;
+3. ``start_sale_join``: orders and lines from that table -> interval join ->
+   buyer attributes -> append to the sale table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.operators import cdc
 from shoplytics.operators.sales import enrich_with_user, order_line_interval_join
-from shoplytics.sinks.store import AppendTable
+from shoplytics.sinks.store import BATCH, AppendTable
 from shoplytics.sinks.topics import TopicSink
+from shoplytics.streaming.dedup import first_per_key
 from shoplytics.streaming.sources import CHANGE_LATENESS
 
-MESSAGE_SCHEMA = "entry_id bigint, row_index int, topic string, value string"
+MESSAGE_SCHEMA = "entry_id bigint, row_index int, topic string, value string, arrival_ts timestamp"
+ROW_SCHEMA = ("entry_id bigint, row_index int, topic string, arrival_ts timestamp, "
+              "image map<string,string>, id string")
 SALE_SCHEMA = ("order_detail_id string, order_id string, order_status string, create_time string, "
                "user_id string, sku_id string, sku_name string, sku_price double, sku_num string, "
                "province_id string, dt string, user_gender string, user_age int, user_level string")
@@ -21,17 +35,23 @@ KEYLESS_SCHEMA = ("entry_id bigint, row_index int, topic string, arrival_ts time
                   "reason string")
 
 
+def _trigger(trigger: dict | None, default: str) -> dict:
+    return trigger or {"processingTime": default}
+
+
 def routed_stream(entries: DataFrame, lateness: str = CHANGE_LATENESS) -> DataFrame:
-    """Routed inserts, each entry id once; resent entries within ``lateness``
-    of the first copy are dropped and the dedup state then expires."""
-    return (cdc.routed_entries(entries).withWatermark("arrival_ts", lateness)
-            .dropDuplicatesWithinWatermark(["entry_id"]))
+    """Routed inserts, each entry id once at its earliest arrival; copies resent
+    within ``lateness`` are dropped, after which the key's state expires."""
+    routed = cdc.routed_entries(entries).withWatermark("arrival_ts", lateness)
+    return first_per_key(routed, ["entry_id"], ["arrival_ts"], "arrival_ts", lateness)
 
 
 def start_cdc_route(entries: DataFrame, messages: AppendTable, topics: TopicSink, checkpoint: str, *,
                     lateness: str = CHANGE_LATENESS, trigger: dict | None = None) -> StreamingQuery:
-    """Publish one message per inserted order or line row to its topic."""
-    rows = cdc.as_messages(cdc.images_of(routed_stream(entries, lateness)))
+    """Publish one message per inserted order or line row to its topic, and keep
+    the messages (with their arrival time) in ``messages``."""
+    images = cdc.images_of(routed_stream(entries, lateness))
+    rows = images.select("entry_id", "row_index", "topic", F.to_json("image").alias("value"), "arrival_ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -40,43 +60,51 @@ def start_cdc_route(entries: DataFrame, messages: AppendTable, topics: TopicSink
         batch.unpersist()
 
     return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
-
-
-def _first_per_id(images: DataFrame, table: str) -> DataFrame:
-    keyed = images.where((F.col("topic") == F.lit(table)) & F.col("image")["id"].isNotNull()
-                         & (F.col("image")["id"] != F.lit("")))
-    return keyed.withColumn("id", F.col("image")["id"]).dropDuplicatesWithinWatermark(["id"])
-
-
-def start_sale_detail(entries: DataFrame, load_users: Callable[[], DataFrame], as_of: str,
-                      sales: AppendTable, checkpoint: str, *, lateness: str = CHANGE_LATENESS,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Join order and line streams in either arrival order, add the buyer, append.
+            .trigger(**_trigger(trigger, "2 seconds")).start())
+
+
+def message_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The message table of ``start_cdc_route`` read as a stream."""
+    rows = spark.readStream.schema(f"{MESSAGE_SCHEMA}, {BATCH} bigint").parquet(path)
+    return rows.drop(BATCH)
+
+
+def start_row_dedup(messages: DataFrame, rows_path: str, rejects: AppendTable, checkpoint: str, *,
+                    lateness: str = CHANGE_LATENESS, trigger: dict | None = None) -> tuple:
+    """Order and line rows once per (table, id), earliest arrival then smallest
+    entry id, into a Parquet file sink; rows without an id are quarantined."""
+    images = (messages.withWatermark("arrival_ts", lateness)
+              .withColumn("image", F.from_json("value", "map<string,string>")))
+    keyed = images.where(F.col("image")["id"].isNotNull() & (F.col("image")["id"] != F.lit(""))) \
+        .withColumn("id", F.col("image")["id"]).drop("value")
+    firsts = first_per_key(keyed, ["topic", "id"], ["arrival_ts", "entry_id", "row_index"], "arrival_ts", lateness)
+    rows_query = (firsts.select("entry_id", "row_index", "topic", "arrival_ts", "image", "id")
+                  .writeStream.format("parquet").option("path", rows_path)
+                  .option("checkpointLocation", f"{checkpoint}/rows")
+                  .trigger(**_trigger(trigger, "3 seconds")).start())
+    bad = cdc.keyless(images.drop("value"))
+    bad_query = (bad.writeStream.foreachBatch(lambda b, i: rejects.append(b, i))
+                 .option("checkpointLocation", f"{checkpoint}/keyless")
+                 .trigger(**_trigger(trigger, "3 seconds")).start())
+    return rows_query, bad_query
+
+
+def start_sale_join(spark: SparkSession, rows_path: str, load_users: Callable[[], DataFrame], as_of: str,
+                    sales: AppendTable, checkpoint: str, *, lateness: str = CHANGE_LATENESS,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Join order and line rows in either arrival order, add the buyer, append.
 
     The join keeps waiting orders and lines in state until the watermark
     passes their arrival plus thirty minutes.  ``load_users`` is called for
     every batch so the current user table is used.
     """
-    images = cdc.images_of(routed_stream(entries, lateness))
-    orders = cdc.orders_from_images(_first_per_id(images, cdc.ORDER_TABLE))
-    lines = cdc.lines_from_images(_first_per_id(images, cdc.LINE_TABLE))
+    rows = spark.readStream.schema(ROW_SCHEMA).parquet(rows_path).withWatermark("arrival_ts", lateness)
+    orders = cdc.orders_from_images(rows.where(F.col("topic") == F.lit(cdc.ORDER_TABLE)))
+    lines = cdc.lines_from_images(rows.where(F.col("topic") == F.lit(cdc.LINE_TABLE)))
     joined = order_line_interval_join(orders, lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sales.append(enrich_with_user(batch, load_users(), as_of), batch_id)
 
     return (joined.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "3 seconds"})).start())
-
-
-def start_keyless(entries: DataFrame, rejects: AppendTable, checkpoint: str, *,
-                  lateness: str = CHANGE_LATENESS, trigger: dict | None = None) -> StreamingQuery:
-    """Quarantine inserted rows that carry no id."""
-    bad = cdc.keyless(cdc.images_of(routed_stream(entries, lateness)))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rejects.append(batch, batch_id)
-
-    return (bad.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "3 seconds"})).start())
+            .trigger(**_trigger(trigger, "3 seconds")).start())

@@ -1,0 +1,58 @@
+"""Keep the first copy of each key in a stream, by an explicit order.
+
+``dropDuplicatesWithinWatermark`` keeps whichever copy a micro-batch happens
+to process first.  When copies of a key may differ, the earliest copy must win
+(earliest arrival, then the listed tie-breakers).  This operator groups each
+micro-batch by key with ``applyInPandasWithState``: the first batch that sees a
+key emits its smallest copy and remembers the key until the watermark passes
+the copy's time plus the allowed lateness.  Only the key, the ordering columns
+and a JSON payload built on the JVM side cross into Python.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
+
+
+def _interval_ms(text: str) -> int:
+    amount, unit = text.split()
+    scale = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+    return int(float(amount) * scale[unit.rstrip("s")])
+
+
+def first_per_key(stream: DataFrame, keys: list[str], order: list[str], time_col: str,
+                  lateness: str) -> DataFrame:
+    """One row per ``keys`` of a watermarked stream: its smallest copy by ``order``.
+
+    ``time_col`` (the first ordering column, a timestamp) is the watermarked
+    event time; it keeps its watermark on the output.  A query may hold only
+    one such operator.
+    """
+    payload_cols = [c for c in stream.columns if c not in (*keys, *order)]
+    schema: StructType = stream.select(*payload_cols).schema
+    slim = stream.select(*keys, *order, F.to_json(F.struct(*payload_cols)).alias("_payload"))
+    out_schema = slim.schema
+    keep_ms = _interval_ms(lateness)
+
+    def pick(key_value, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(frames), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        first = rows.sort_values(order, kind="stable").head(1)
+        newest = int(pd.Timestamp(rows[time_col].max()).value // 1_000_000)
+        state.update((True,))
+        state.setTimeoutTimestamp(max(newest + keep_ms, state.getCurrentWatermarkMs() + 1))
+        yield first
+
+    firsts = slim.groupBy(*keys).applyInPandasWithState(
+        pick, out_schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    restored = firsts.withWatermark(time_col, lateness)
+    return restored.select(*keys, *order, F.from_json("_payload", schema).alias("_p")) \
+        .select(*keys, *order, *[F.col(f"_p.{c}").alias(c) for c in payload_cols]) \
+        .select(*stream.columns)
