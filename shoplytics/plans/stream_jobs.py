@@ -88,7 +88,7 @@ def _route(spark: SparkSession, base: str, root: str) -> AppendTable:
     messages = AppendTable(f"{root}/messages", cdc_stream.MESSAGE_SCHEMA)
     topics = TopicSink(f"{root}/topics")
     _run(lambda: cdc_stream.start_cdc_route(change_log_stream(spark, base), messages, topics,
-                                            f"{root}/checkpoint", trigger=ONCE))
+                                            f"{root}/ledger", f"{root}/checkpoint", trigger=ONCE))
     return messages
 
 
@@ -101,18 +101,11 @@ def sale_detail_stream_job(spark: SparkSession, base: str, as_of: str = AGE_AS_O
     """Change capture, row dedup and the sale join as three chained streams."""
     root = run_dir(spark, "sale_detail_stream")
     messages = _route(spark, base, f"{root}/route")
+    rows = AppendTable(f"{root}/rows", cdc_stream.ROW_SCHEMA)
     keyless = AppendTable(f"{root}/keyless", cdc_stream.KEYLESS_SCHEMA)
-    rows_path = f"{root}/rows"
-
-    def dedup():
-        rows_query, bad_query = cdc_stream.start_row_dedup(
-            cdc_stream.message_stream(spark, messages.path), rows_path, keyless, f"{root}/dedup_checkpoint",
-            trigger=ONCE)
-        bad_query.awaitTermination()
-        return rows_query
-
-    _run(dedup)
-    table = AppendTable(f"{root}/sales", cdc_stream.SALE_SCHEMA)
-    _run(lambda: cdc_stream.start_sale_join(spark, rows_path, lambda: user_dimension_scan(spark, base), as_of,
+    _run(lambda: cdc_stream.start_row_dedup(cdc_stream.message_stream(spark, messages.path), rows, keyless,
+                                            f"{root}/rows_ledger", f"{root}/dedup_checkpoint", trigger=ONCE))
+    table = cdc_stream.sale_table(f"{root}/sales")
+    _run(lambda: cdc_stream.start_sale_join(spark, rows.path, lambda: user_dimension_scan(spark, base), as_of,
                                             table, f"{root}/checkpoint", trigger=ONCE))
     return table.read(spark)

@@ -6,9 +6,13 @@ change capture feeding order and line topics:
 1. ``start_cdc_route``: change entries -> one message per inserted row, each
    entry once at its earliest arrival (the message table and the topics);
 2. ``start_row_dedup``: messages -> order and line rows once per id, earliest
-   arrival first, into an exactly-once Parquet file sink;
+   arrival first, into the row table;
 3. ``start_sale_join``: orders and lines from that table -> interval join ->
-   buyer attributes -> append to the sale table.
+   buyer attributes -> the sale table, keyed by line id.
+
+Copies are resolved inside ``foreachBatch`` with a key ledger
+(``sinks/ledger.py``), so the earliest copy wins even within one micro-batch
+and all work stays in Spark's own operators.
 """
 
 from __future__ import annotations
@@ -20,14 +24,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.operators import cdc
 from shoplytics.operators.sales import enrich_with_user, order_line_interval_join
-from shoplytics.sinks.store import BATCH, AppendTable
+from shoplytics.sinks.ledger import KeyLedger
+from shoplytics.sinks.store import BATCH, AppendTable, KeyedTable
 from shoplytics.sinks.topics import TopicSink
-from shoplytics.streaming.dedup import first_per_key
 from shoplytics.streaming.sources import CHANGE_LATENESS
 
 MESSAGE_SCHEMA = "entry_id bigint, row_index int, topic string, value string, arrival_ts timestamp"
 ROW_SCHEMA = ("entry_id bigint, row_index int, topic string, arrival_ts timestamp, "
               "image map<string,string>, id string")
+
+
+def sale_table(path: str) -> KeyedTable:
+    """Sale lines keyed by line id."""
+    return KeyedTable(path, SALE_SCHEMA, key="order_detail_id")
 SALE_SCHEMA = ("order_detail_id string, order_id string, order_status string, create_time string, "
                "user_id string, sku_id string, sku_name string, sku_price double, sku_num string, "
                "province_id string, dt string, user_gender string, user_age int, user_level string")
@@ -39,27 +48,37 @@ def _trigger(trigger: dict | None, default: str) -> dict:
     return trigger or {"processingTime": default}
 
 
-def routed_stream(entries: DataFrame, lateness: str = CHANGE_LATENESS) -> DataFrame:
-    """Routed inserts, each entry id once at its earliest arrival; copies resent
-    within ``lateness`` are dropped, after which the key's state expires."""
-    routed = cdc.routed_entries(entries).withWatermark("arrival_ts", lateness)
-    return first_per_key(routed, ["entry_id"], ["arrival_ts"], "arrival_ts", lateness)
+def _horizon_hours(lateness: str) -> int:
+    amount, unit = lateness.split()
+    hours = {"hour": 1, "hours": 1, "day": 24, "days": 24}[unit]
+    return int(amount) * hours
 
 
-def start_cdc_route(entries: DataFrame, messages: AppendTable, topics: TopicSink, checkpoint: str, *,
-                    lateness: str = CHANGE_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+def start_cdc_route(entries: DataFrame, messages: AppendTable, topics: TopicSink, ledger_path: str,
+                    checkpoint: str, *, lateness: str = CHANGE_LATENESS,
+                    trigger: dict | None = None) -> StreamingQuery:
     """Publish one message per inserted order or line row to its topic, and keep
-    the messages (with their arrival time) in ``messages``."""
-    images = cdc.images_of(routed_stream(entries, lateness))
-    rows = images.select("entry_id", "row_index", "topic", F.to_json("image").alias("value"), "arrival_ts")
+    the messages (with their arrival time) in ``messages``.
+
+    Each entry id is published once, from its earliest copy; a copy resent
+    more than ``lateness`` after the first is treated as new.
+    """
+    spark = entries.sparkSession
+    routed = cdc.routed_entries(entries)
+    ledger = KeyLedger(ledger_path, ["entry_id"], _horizon_hours(lateness))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        messages.append(batch, batch_id)
-        topics.publish(batch, batch_id)
+        fresh = ledger.fresh(spark, batch, batch_id, ["arrival_ts"], "arrival_ts").persist()
+        rows = cdc.images_of(fresh).select("entry_id", "row_index", "topic",
+                                           F.to_json("image").alias("value"), "arrival_ts")
+        messages.append(rows, batch_id)
+        topics.publish(rows, batch_id)
+        ledger.record(fresh, batch_id, "arrival_ts")
+        fresh.unpersist()
         batch.unpersist()
 
-    return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (routed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger, "2 seconds")).start())
 
 
@@ -69,42 +88,47 @@ def message_stream(spark: SparkSession, path: str) -> DataFrame:
     return rows.drop(BATCH)
 
 
-def start_row_dedup(messages: DataFrame, rows_path: str, rejects: AppendTable, checkpoint: str, *,
-                    lateness: str = CHANGE_LATENESS, trigger: dict | None = None) -> tuple:
+def start_row_dedup(messages: DataFrame, rows: AppendTable, rejects: AppendTable, ledger_path: str,
+                    checkpoint: str, *, lateness: str = CHANGE_LATENESS,
+                    trigger: dict | None = None) -> StreamingQuery:
     """Order and line rows once per (table, id), earliest arrival then smallest
-    entry id, into a Parquet file sink; rows without an id are quarantined."""
-    images = (messages.withWatermark("arrival_ts", lateness)
-              .withColumn("image", F.from_json("value", "map<string,string>")))
-    keyed = images.where(F.col("image")["id"].isNotNull() & (F.col("image")["id"] != F.lit(""))) \
-        .withColumn("id", F.col("image")["id"]).drop("value")
-    firsts = first_per_key(keyed, ["topic", "id"], ["arrival_ts", "entry_id", "row_index"], "arrival_ts", lateness)
-    rows_query = (firsts.select("entry_id", "row_index", "topic", "arrival_ts", "image", "id")
-                  .writeStream.format("parquet").option("path", rows_path)
-                  .option("checkpointLocation", f"{checkpoint}/rows")
-                  .trigger(**_trigger(trigger, "3 seconds")).start())
-    bad = cdc.keyless(images.drop("value"))
-    bad_query = (bad.writeStream.foreachBatch(lambda b, i: rejects.append(b, i))
-                 .option("checkpointLocation", f"{checkpoint}/keyless")
-                 .trigger(**_trigger(trigger, "3 seconds")).start())
-    return rows_query, bad_query
+    entry id, into the row table; rows without an id are quarantined."""
+    spark = messages.sparkSession
+    ledger = KeyLedger(ledger_path, ["topic", "id"], _horizon_hours(lateness))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        images = batch.withColumn("image", F.from_json("value", "map<string,string>")).drop("value").persist()
+        rejects.append(cdc.keyless(images), batch_id)
+        keyed = images.where(F.col("image")["id"].isNotNull() & (F.col("image")["id"] != F.lit(""))) \
+            .withColumn("id", F.col("image")["id"])
+        fresh = ledger.fresh(spark, keyed, batch_id, ["arrival_ts", "entry_id", "row_index"], "arrival_ts").persist()
+        rows.append(fresh.select("entry_id", "row_index", "topic", "arrival_ts", "image", "id"), batch_id)
+        ledger.record(fresh, batch_id, "arrival_ts")
+        fresh.unpersist()
+        images.unpersist()
+
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger, "3 seconds")).start())
 
 
 def start_sale_join(spark: SparkSession, rows_path: str, load_users: Callable[[], DataFrame], as_of: str,
-                    sales: AppendTable, checkpoint: str, *, lateness: str = CHANGE_LATENESS,
+                    sales: KeyedTable, checkpoint: str, *, lateness: str = CHANGE_LATENESS,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Join order and line rows in either arrival order, add the buyer, append.
+    """Join order and line rows in either arrival order, add the buyer, store.
 
     The join keeps waiting orders and lines in state until the watermark
     passes their arrival plus thirty minutes.  ``load_users`` is called for
-    every batch so the current user table is used.
+    every batch so the current user table is used.  The sale table is keyed
+    by line id, so rows re-read after an upstream replay are stored once.
     """
-    rows = spark.readStream.schema(ROW_SCHEMA).parquet(rows_path).withWatermark("arrival_ts", lateness)
+    rows = (spark.readStream.schema(f"{ROW_SCHEMA}, {BATCH} bigint").parquet(rows_path).drop(BATCH)
+            .withWatermark("arrival_ts", lateness))
     orders = cdc.orders_from_images(rows.where(F.col("topic") == F.lit(cdc.ORDER_TABLE)))
     lines = cdc.lines_from_images(rows.where(F.col("topic") == F.lit(cdc.LINE_TABLE)))
     joined = order_line_interval_join(orders, lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sales.append(enrich_with_user(batch, load_users(), as_of), batch_id)
+        sales.upsert(enrich_with_user(batch, load_users(), as_of), batch_id)
 
     return (joined.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger, "3 seconds")).start())
