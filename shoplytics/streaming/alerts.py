@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplytics.operators.alerts import CLICK, COUPON, coupon_alert_rule, with_alert_id
 from shoplytics.operators.ingest import messages_as_logs, parse_event_logs
 from shoplytics.sinks.store import KeyedTable
-from shoplytics.streaming.sources import LOG_LATENESS, unique_messages
+from shoplytics.streaming.sources import LOG_LATENESS
 
 ALERT_SCHEMA = ("alert_id string, mid string, uids array<string>, item_ids array<string>, "
                 "events array<string>, ts bigint")
@@ -23,23 +23,34 @@ def window_activity_stream(messages: DataFrame, lateness: str = LOG_LATENESS,
                            length: str = "5 minutes", slide: str = "6 seconds") -> DataFrame:
     """Per device and sliding window, the evidence the alert rule needs.
 
-    Runs in append mode: a window is emitted once the watermark passes its end,
-    so a click arriving later still vetoes it.
+    Two chained event-time aggregations in append mode: events first fold into
+    slide-long panes per device, then each closed pane joins the windows that
+    contain it (``window_time`` of a pane lies in exactly those windows).  A
+    hot device collapses into one row per pane before the expansion into
+    overlapping windows.  A window is emitted once the watermark passes its
+    end, so a click arriving later still vetoes it.  Repeated deliveries of an
+    offset are identical, so collecting events as a set of
+    (ts, log_offset, event_id) drops them without a separate dedup state.
     """
-    logs = messages_as_logs(unique_messages(messages, lateness))
+    logs = messages_as_logs(messages.withWatermark("arrival_ts", lateness))
     events = parse_event_logs(logs, dedupe=False, keep=("received_at",))
     coupon = F.col("event_id") == F.lit(COUPON)
-    agg = events.groupBy(F.window("received_at", length, slide).alias("w"), "mid").agg(
-        F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(coupon, F.col("item_id"))).alias("item_ids"),
-        F.collect_list(F.when(F.col("event_id").isNotNull(),
-                              F.struct("ts", "log_offset", "event_id"))).alias("seq"),
-        F.max(F.coalesce(F.col("event_id") == F.lit(CLICK), F.lit(False))).alias("clicked"),
+    panes = events.groupBy(F.window("received_at", slide).alias("p"), "mid").agg(
+        F.collect_set(F.when(coupon, F.col("uid"))).alias("p_uids"),
+        F.collect_set(F.when(coupon, F.col("item_id"))).alias("p_items"),
+        F.collect_set(F.when(F.col("event_id").isNotNull(),
+                             F.struct("ts", "log_offset", "event_id"))).alias("p_seq"),
+        F.max(F.coalesce(F.col("event_id") == F.lit(CLICK), F.lit(False))).alias("p_clicked"),
     )
-    return agg.select(
-        "mid", F.unix_millis(F.col("w.end")).alias("window_end"),
-        F.array_sort("uids").alias("uids"), F.array_sort("item_ids").alias("item_ids"),
-        F.transform(F.array_sort("seq"), lambda e: e["event_id"]).alias("events"), "clicked")
+    windows = panes.groupBy(F.window(F.window_time("p"), length, slide).alias("w"), "mid").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_uids")))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_items")))).alias("item_ids"),
+        F.array_sort(F.flatten(F.collect_list("p_seq"))).alias("seq"),
+        F.max("p_clicked").alias("clicked"),
+    )
+    return windows.select(
+        "mid", F.unix_millis(F.col("w.end")).alias("window_end"), "uids", "item_ids",
+        F.transform("seq", lambda e: e["event_id"]).alias("events"), "clicked")
 
 
 def start_coupon_alerts(messages: DataFrame, store: KeyedTable, checkpoint: str, *,
