@@ -130,3 +130,26 @@ def approx_dau_by_day(startups: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     return startups.groupBy("log_date").agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("devices"))
+
+
+def device_retention(startups: DataFrame, days: int = 7) -> DataFrame:
+    """How many of each day's new devices start the app again 1 to ``days`` days later.
+
+    One row per (first_date, day) for every date that has new devices: the new
+    devices of ``first_date``, those active again ``day`` days later, and the
+    rate.  Devices are keyed once per day before the join, so a busy device
+    contributes one row per active day however many startups it has.
+    """
+    active = startups.select("mid", "log_date").distinct()
+    firsts = active.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+    cohorts = firsts.groupBy("first_date").agg(F.count(F.lit(1)).alias("new_devices"))
+    offset = F.datediff(F.col("log_date").cast("date"), F.col("first_date").cast("date"))
+    returns = (active.join(firsts, "mid").withColumn("day", offset)
+               .where((F.col("day") >= 1) & (F.col("day") <= days))
+               .groupBy("first_date", "day").agg(F.count(F.lit(1)).alias("returning")))
+    grid = cohorts.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    out = grid.join(returns, ["first_date", "day"], "left")
+    returning = F.coalesce(F.col("returning"), F.lit(0)).cast("long")
+    return out.select("first_date", F.col("day").cast("int").alias("day"), "new_devices",
+                      returning.alias("returning"),
+                      (returning / F.col("new_devices")).alias("rate"))

@@ -59,3 +59,7 @@ def dau_breakdown_job(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_dau_by_day_job(spark: SparkSession, base: str) -> DataFrame:
     return activity.approx_dau_by_day(startup_rows(spark, base, dedupe=False))
+
+
+def device_retention_job(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    return activity.device_retention(startup_rows(spark, base, dedupe=False), days)

@@ -196,3 +196,16 @@ sizes AS (SELECT label, count(*) FILTER (WHERE v LIKE '0%') AS devices,
 SELECT substring(c.v, 2) AS mid, substring(c.label, 2) AS cluster, s.devices, s.accounts
 FROM comp c JOIN sizes s USING (label) WHERE c.v LIKE '0%'
 """
+
+DEVICE_RETENTION_SQL = "WITH " + _STARTUPS + """,
+active AS (SELECT DISTINCT mid, log_date FROM startups),
+firsts AS (SELECT mid, min(log_date) AS first_date FROM active GROUP BY mid),
+cohorts AS (SELECT first_date, count(*) AS new_devices FROM firsts GROUP BY first_date),
+returns AS (
+  SELECT f.first_date, CAST(a.log_date AS DATE) - CAST(f.first_date AS DATE) AS day, count(*) AS returning
+  FROM active a JOIN firsts f USING (mid) GROUP BY 1, 2)
+SELECT c.first_date, CAST(d.day AS INTEGER) AS day, c.new_devices,
+       coalesce(r.returning, 0) AS returning, coalesce(r.returning, 0) / c.new_devices AS rate
+FROM cohorts c CROSS JOIN range(1, 8) d(day)
+LEFT JOIN returns r ON r.first_date = c.first_date AND r.day = d.day
+"""

@@ -22,6 +22,7 @@ CASES = [
     (act.new_devices_job, L.NEW_DEVICES_SQL),
     (act.realtime_totals_job, L.REALTIME_TOTALS_SQL),
     (act.dau_breakdown_job, L.DAU_BREAKDOWN_SQL),
+    (act.device_retention_job, L.DEVICE_RETENTION_SQL),
     (al.sliding_event_window_job, L.SLIDING_EVENT_WINDOW_SQL),
     (al.device_window_activity_job, L.DEVICE_WINDOW_ACTIVITY_SQL),
     (al.coupon_alert_rule_job, L.COUPON_ALERT_RULE_SQL),
