@@ -61,3 +61,10 @@ def user_age(birthday, as_of) -> Column:
 def day_before(date: str) -> str:
     """The ``yyyy-MM-dd`` date before ``date`` (a report parameter, not data)."""
     return (_dt.date.fromisoformat(date) - _dt.timedelta(days=1)).isoformat()
+
+
+def report_date(date: str | None = None) -> str:
+    """The report date: ``date`` when given, otherwise today's UTC date."""
+    if date:
+        return _dt.date.fromisoformat(date).isoformat()
+    return _dt.datetime.now(_dt.timezone.utc).date().isoformat()

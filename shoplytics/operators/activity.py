@@ -153,3 +153,12 @@ def device_retention(startups: DataFrame, days: int = 7) -> DataFrame:
     return out.select("first_date", F.col("day").cast("int").alias("day"), "new_devices",
                       returning.alias("returning"),
                       (returning / F.col("new_devices")).alias("rate"))
+
+
+def dau_by_hour_map(dau: DataFrame, date: str) -> DataFrame:
+    """One row holding ``{hour: devices}`` for ``date`` (empty hours left out).
+
+    The collected map has at most 24 entries, so gathering it is bounded.
+    """
+    pairs = dau_by_hour(dau, date).select(F.struct("log_hour", "dau").alias("p"))
+    return pairs.agg(F.map_from_entries(F.collect_list("p")).alias("hours"))

@@ -133,6 +133,7 @@ def sale_search_page(matches: DataFrame, page: int, size: int) -> DataFrame:
 def sales_by_gender(matches: DataFrame) -> DataFrame:
     """Matching lines per buyer gender, as stored, with their share."""
     counts = matches.groupBy(F.col("user_gender").alias("gender")).agg(F.count(F.lit(1)).alias("lines"))
+    # One row per distinct gender value: a whole-result window over it is tiny.
     total = F.sum("lines").over(Window.partitionBy())
     return counts.withColumn("share", F.try_divide(F.col("lines").cast("double"), total))
 
@@ -149,6 +150,7 @@ def sales_by_age_band(spark: SparkSession, matches: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
     zeros = spark.createDataFrame([(b, 0) for b in AGE_BANDS], "band string, lines long")
     summed = counts.unionByName(zeros).groupBy("band").agg(F.sum("lines").alias("lines"))
+    # Exactly three rows: a whole-result window over them is tiny.
     total = F.sum("lines").over(Window.partitionBy())
     return summed.withColumn("share", F.try_divide(F.col("lines").cast("double"), total))
 

@@ -264,3 +264,20 @@ def test_components_of_a_long_chain(spark):
     df = spark.createDataFrame(rows, "mid string, uid string")
     got = {r["mid"]: (r["cluster"], r["devices"], r["accounts"]) for r in graph.device_account_clusters(df).collect()}
     assert got["m39"] == ("m00", n, n) and got["z1"] == ("z1", 1, 1) and len(got) == n + 1
+
+
+def test_hourly_map_and_report_date(spark):
+    from shoplytics.functions import report_date
+    raw = logs(spark, [(1, startup("a", "1"), 3600), (2, startup("b", "2"), 3700), (3, startup("c", "3"), 7300)])
+    dau = activity.first_startup(ingest.parse_startup_logs(raw))
+    assert activity.dau_by_hour_map(dau, "2024-03-04").first()["hours"] == {"01": 2, "02": 1}
+    assert report_date("2024-03-06") == "2024-03-06" and len(report_date()) == 10
+
+
+def test_preview_sink_runs(spark, data_root):
+    from shoplytics.streaming.preview import start_preview
+    from shoplytics.streaming.sources import topic_source
+    query = start_preview(topic_source(spark, f"{data_root}/sf0.001", file_filter="app_logs.parquet"), rows=3,
+                          trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.exception() is None
