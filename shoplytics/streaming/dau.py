@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplytics.operators.activity import DAU_COLUMNS, TIE_BREAK
 from shoplytics.operators.ingest import log_rejects, messages_as_logs, parse_startup_logs
 from shoplytics.sinks.store import AppendTable, DauTable
-from shoplytics.streaming.log_ingest import REJECTS_SCHEMA
 from shoplytics.streaming.sources import LOG_LATENESS
 
 
@@ -53,5 +52,3 @@ def start_rejects(messages: DataFrame, rejects: AppendTable, checkpoint: str, *,
     return (bad.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
-
-__all__ = ["daily_first_startups", "start_dau", "start_rejects", "REJECTS_SCHEMA"]

@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplytics.functions import mask_name, mask_phone, user_age
 from shoplytics.operators import activity, alerts, cdc, graph, ingest, sales
