@@ -58,6 +58,14 @@ def user_age(birthday, as_of) -> Column:
     return (days.cast("long") / F.lit(365)).cast("int")
 
 
+def utc_millis(moment: str) -> int:
+    """Epoch milliseconds of a ``yyyy-MM-dd HH:mm:ss`` parameter read as UTC."""
+    parsed = _dt.datetime.fromisoformat(moment)
+    if parsed.tzinfo is None:
+        parsed = parsed.replace(tzinfo=_dt.timezone.utc)
+    return int(parsed.timestamp() * 1000)
+
+
 def day_before(date: str) -> str:
     """The ``yyyy-MM-dd`` date before ``date`` (a report parameter, not data)."""
     return (_dt.date.fromisoformat(date) - _dt.timedelta(days=1)).isoformat()

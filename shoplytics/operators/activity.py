@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplytics.functions.clock import day_before, epoch_millis
+from shoplytics.functions.clock import day_before, utc_millis
 
 # Columns of the DAU serving table, in order.
 DAU_COLUMNS = ["mid", "uid", "app_id", "area", "os", "channel", "log_type", "version",
@@ -42,9 +42,10 @@ def unseen_devices(startups: DataFrame, cut: str) -> DataFrame:
     """Startups received at or after ``cut`` of devices not yet seen that day.
 
     For an incremental load: the (log_date, mid) pairs of rows before ``cut``
-    are the devices already recorded; an anti-join removes them.
+    (``yyyy-MM-dd HH:mm:ss``, UTC) are the devices already recorded; an
+    anti-join removes them.
     """
-    cut_ms = epoch_millis(F.lit(cut).cast("timestamp"))
+    cut_ms = F.lit(utc_millis(cut))
     seen = startups.where(F.col("ts") < cut_ms).select("log_date", "mid").distinct()
     fresh = startups.where(F.col("ts") >= cut_ms)
     return fresh.join(seen, ["log_date", "mid"], "left_anti").select(*startups.columns)

@@ -280,3 +280,18 @@ def test_preview_sink_runs(spark, data_root):
                           trigger={"availableNow": True})
     query.awaitTermination()
     assert query.exception() is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from collections import Counter
+
+    from shoplytics.plans import activity_jobs
+    base = f"{data_root}/sf0.001"
+    utc = Counter(map(tuple, activity_jobs.unseen_devices_job(spark, base).collect()))
+    dense_utc = Counter(map(tuple, activity_jobs.dau_hourly_dense_job(spark, base).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert Counter(map(tuple, activity_jobs.unseen_devices_job(spark, base).collect())) == utc
+        assert Counter(map(tuple, activity_jobs.dau_hourly_dense_job(spark, base).collect())) == dense_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
