@@ -295,3 +295,26 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
         assert Counter(map(tuple, activity_jobs.dau_hourly_dense_job(spark, base).collect())) == dense_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_intended_rule_follows_login_then_coupon(spark):
+    # Three accounts start the app on device d and take a coupon straight away;
+    # a fourth account clicks an item in the same minutes.
+    rows = [(1, startup("d", "a1"), 0), (2, event("d", "a1", "coupon"), 1),
+            (3, startup("d", "a2"), 2), (4, event("d", "a2", "coupon"), 3),
+            (5, startup("d", "a3"), 4), (6, event("d", "a3", "coupon"), 5),
+            (7, event("d", "a4", "clickItem"), 4)]
+    raw = logs(spark, rows)
+    startups, events = ingest.parse_startup_logs(raw), ingest.parse_event_logs(raw)
+    intended = alerts.coupon_alert_intended_rule(startups, events).collect()
+    assert intended and all(r["uids"] == ["a1", "a2", "a3"] for r in intended)
+    assert alerts.coupon_alert_rule(alerts.device_window_activity(events)).count() == 0
+    # If a3 adds to the cart between its start and its coupon, only two accounts qualify.
+    browsed = rows[:5] + [(8, event("d", "a3", "addCart"), 4), (6, event("d", "a3", "coupon"), 5)]
+    raw = logs(spark, browsed)
+    assert alerts.coupon_alert_intended_rule(ingest.parse_startup_logs(raw), ingest.parse_event_logs(raw)).count() == 0
+    # A coupon with no earlier start of that account on the device does not count.
+    no_login = [(2, event("d", "a1", "coupon"), 1), (4, event("d", "a2", "coupon"), 3),
+                (6, event("d", "a3", "coupon"), 5), (9, startup("d", "a3"), 9)]
+    raw = logs(spark, no_login)
+    assert alerts.coupon_alert_intended_rule(ingest.parse_startup_logs(raw), ingest.parse_event_logs(raw)).count() == 0
