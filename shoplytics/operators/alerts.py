@@ -44,19 +44,18 @@ def sliding_event_window(events: DataFrame, window_ms: int = WINDOW_MS,
             .groupBy("mid", "window_end").agg(F.sum("n").alias("events")))
 
 
-def device_window_activity(events: DataFrame, window_ms: int = WINDOW_MS,
-                           slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Per device and window: coupon accounts and items, all actions, clicked.
+def event_panes(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Per device and slide-long pane: coupon accounts and items, the (ts,
+    log_offset, action) sequence and whether an item was clicked.
 
-    ``uids``/``item_ids`` are the sorted distinct accounts and items of coupon
-    events; ``events`` every action name ordered by (ts, log_offset), repeats
-    kept; ``clicked`` whether any event is a ``clickItem``.
+    ``collect_set`` over whole event structs also drops repeated deliveries of
+    an offset, which are identical.
     """
     row = F.struct("ts", "log_offset", "event_id", "uid", "item_id")
     panes = (events.withColumn("pane", _pane("ts", slide_ms))
              .groupBy("mid", "pane").agg(F.collect_set(row).alias("evs")))
     coupons = F.filter("evs", lambda e: (e["event_id"] == F.lit(COUPON)))
-    panes = panes.select(
+    return panes.select(
         "mid", "pane",
         F.array_distinct(F.filter(F.transform(coupons, lambda e: e["uid"]),
                                   lambda x: x.isNotNull())).alias("p_uids"),
@@ -67,7 +66,10 @@ def device_window_activity(events: DataFrame, window_ms: int = WINDOW_MS,
                                        e["event_id"].alias("event_id"))).alias("p_seq"),
         F.exists("evs", lambda e: F.coalesce(e["event_id"] == F.lit(CLICK), F.lit(False))).alias("p_clicked"),
     )
-    windows = _expand(panes, window_ms, slide_ms).groupBy("mid", "window_end").agg(
+
+
+def _merge_panes(panes: DataFrame) -> DataFrame:
+    windows = panes.groupBy("mid", "window_end").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_uids")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_items")))).alias("item_ids"),
         F.array_sort(F.flatten(F.collect_list("p_seq"))).alias("seq"),
@@ -77,6 +79,40 @@ def device_window_activity(events: DataFrame, window_ms: int = WINDOW_MS,
                           F.transform("seq", lambda e: e["event_id"]).alias("events"), "clicked")
 
 
+def device_window_activity(events: DataFrame, window_ms: int = WINDOW_MS,
+                           slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Per device and window: coupon accounts and items, all actions, clicked.
+
+    ``uids``/``item_ids`` are the sorted distinct accounts and items of coupon
+    events; ``events`` every action name ordered by (ts, log_offset), repeats
+    kept; ``clicked`` whether any event is a ``clickItem``.
+    """
+    return _merge_panes(_expand(event_panes(events, slide_ms), window_ms, slide_ms))
+
+
+def coupon_alerts(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                  min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """``coupon_alert_rule`` over ``device_window_activity``, computed in two steps.
+
+    First only the narrow evidence (coupon accounts and the click flag) is
+    expanded to find the qualifying windows; then just those windows are
+    expanded back to their panes and joined to the full pane rows.  Event
+    lists are never copied into windows that cannot alert.
+    """
+    panes = event_panes(events, slide_ms)
+    narrow = _expand(panes.select("mid", "pane", "p_uids", "p_clicked"), window_ms, slide_ms)
+    candidates = (narrow.groupBy("mid", "window_end")
+                  .agg(F.array_distinct(F.flatten(F.collect_list("p_uids"))).alias("uids"),
+                       F.bool_or("p_clicked").alias("clicked"))
+                  .where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
+                  .select("mid", "window_end"))
+    k = F.explode(F.sequence(F.lit(1), F.lit(window_ms // slide_ms)))
+    wanted = candidates.withColumn("k", k).withColumn(
+        "pane", (F.col("window_end") / F.lit(slide_ms)).cast("long") - F.col("k")).drop("k")
+    evidence = wanted.join(panes, ["mid", "pane"], "inner")
+    return _merge_panes(evidence).select("mid", "window_end", "uids", "item_ids", "events")
+
+
 def coupon_alert_rule(activity: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Device-windows where at least ``min_accounts`` accounts took coupons and
     nothing was clicked.  A click by any account anywhere in the window vetoes."""

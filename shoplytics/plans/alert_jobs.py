@@ -24,7 +24,7 @@ def device_window_activity_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coupon_alert_rule_job(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.coupon_alert_rule(device_window_activity_job(spark, base))
+    return alerts.coupon_alerts(event_rows(spark, base))
 
 
 def alert_throttle_job(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shoplytics.plans.params import AGE_AS_OF, BATCH_HOURS, REPORT_DATE
 from shoplytics.session import run_dir
 from shoplytics.sinks.store import BATCH, AppendTable, DauTable, read_batches, write_batches
 from shoplytics.sources.tables import app_logs, change_log, user_dimension_scan
-from shoplytics.streaming.alerts import alert_store
+from shoplytics.streaming.alerts import ALERT_SCHEMA, alert_store
 from shoplytics.streaming.cdc import SALE_SCHEMA
 
 DAU_TABLE_SCHEMA = ("mid string, uid string, app_id string, area string, os string, channel string, "
@@ -32,6 +32,16 @@ def _third_batch(df: DataFrame) -> int:
     return (first or 0) + 2
 
 
+def _stage(spark: SparkSession, rows: DataFrame, path: str, schema: str) -> DataFrame:
+    """Write the load batches once, partitioned by batch id, and read them back.
+
+    The incremental load and the replayed batch then read this table (one
+    partition for the replay) instead of recomputing their input.
+    """
+    write_batches(rows, path)
+    return read_batches(spark, path, schema)
+
+
 def write_dau_dates(dau: DataFrame, path: str) -> None:
     """Write DAU rows partitioned by ``log_date``, each present date replaced whole."""
     (dau.select(*activity.DAU_COLUMNS).write.mode("overwrite")
@@ -69,40 +79,47 @@ def dau_table_sink_job(spark: SparkSession, base: str) -> DataFrame:
     """Upsert startups batch by batch into the DAU table, replay one batch, read back."""
     startups = ingest.parse_startup_logs(app_logs(spark, base), dedupe=False)
     deltas = activity.first_startup(startups.withColumn(BATCH, batch_of(F.col("ts"))), (BATCH,))
-    table = DauTable(f"{run_dir(spark, 'dau_table_sink')}/dau")
-    table.upsert_batches(deltas)
-    replay = _third_batch(read_batches(spark, table.path, "mid string", "log_date string"))
-    table.upsert(deltas.where(F.col(BATCH) == F.lit(replay)).drop(BATCH), replay)
+    root = run_dir(spark, "dau_table_sink")
+    staged = _stage(spark, deltas, f"{root}/staged", DAU_TABLE_SCHEMA)
+    table = DauTable(f"{root}/dau")
+    table.upsert_batches(staged)
+    replay = _third_batch(staged)
+    table.upsert(staged.where(F.col(BATCH) == F.lit(replay)).drop(BATCH), replay)
     return table.read(spark)
 
 
 def keyed_upsert_sink_job(spark: SparkSession, base: str) -> DataFrame:
     """Write alert documents in six-hour batches of window end, replay one, read back."""
     events = ingest.parse_event_logs(app_logs(spark, base), dedupe=False)
-    rule = alerts.with_alert_id(alerts.coupon_alert_rule(alerts.device_window_activity(events)))
+    rule = alerts.with_alert_id(alerts.coupon_alerts(events))
     docs = rule.select("alert_id", "mid", "uids", "item_ids", "events",
                        F.col("window_end").alias("ts"), batch_of(F.col("window_end")).alias(BATCH))
-    store = alert_store(f"{run_dir(spark, 'keyed_upsert_sink')}/alerts")
-    store.upsert_batches(docs)
-    replay = _third_batch(read_batches(spark, store.path, "alert_id string"))
-    store.upsert(docs.where(F.col(BATCH) == F.lit(replay)).drop(BATCH), replay)
+    root = run_dir(spark, "keyed_upsert_sink")
+    staged = _stage(spark, docs, f"{root}/staged", ALERT_SCHEMA)
+    store = alert_store(f"{root}/alerts")
+    store.upsert_batches(staged)
+    replay = _third_batch(staged)
+    store.upsert(staged.where(F.col(BATCH) == F.lit(replay)).drop(BATCH), replay)
     return store.read(spark)
 
 
 def append_sink_job(spark: SparkSession, base: str, as_of: str = AGE_AS_OF) -> DataFrame:
     """Append sale lines in six-hour batches of line arrival, replay one, read back.
 
-    The replayed batch is recomputed from the change log, as after a restart.
+    The batches are staged once; the replay reads its batch from the staging
+    table, as a restart re-reads its source.
     """
     entries = change_log(spark, base)
     joined = sales.order_line_interval_join(cdc.parse_orders(entries), cdc.parse_order_details(entries),
                                             keep_arrival=True)
     enriched = sales.enrich_with_user(joined, user_dimension_scan(spark, base), as_of, extra=("arrival_ts",))
     rows = enriched.withColumn(BATCH, batch_of(F.unix_millis("arrival_ts"))).drop("arrival_ts")
-    table = AppendTable(f"{run_dir(spark, 'append_sink')}/sales", SALE_SCHEMA)
-    write_batches(rows, table.path)
-    replay = _third_batch(read_batches(spark, table.path, SALE_SCHEMA))
-    table.append(rows.where(F.col(BATCH) == F.lit(replay)).drop(BATCH), replay)
+    root = run_dir(spark, "append_sink")
+    staged = _stage(spark, rows, f"{root}/staged", SALE_SCHEMA)
+    table = AppendTable(f"{root}/sales", SALE_SCHEMA)
+    write_batches(staged, table.path)
+    replay = _third_batch(staged)
+    table.append(staged.where(F.col(BATCH) == F.lit(replay)).drop(BATCH), replay)
     return table.read(spark)
 
 

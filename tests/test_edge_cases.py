@@ -95,6 +95,7 @@ def _burst(extra=()):
 def test_three_coupon_accounts_make_fifty_windows_and_six_alerts(spark):
     events = ingest.parse_event_logs(logs(spark, _burst()))
     rule = alerts.coupon_alert_rule(alerts.device_window_activity(events))
+    assert sorted(map(tuple, alerts.coupon_alerts(events).collect())) == sorted(map(tuple, rule.collect()))
     ends = sorted(r["window_end"] for r in rule.collect())
     start = int(T0.timestamp() * 1000)
     assert len(ends) == 50 and ends[0] == start + 6_000 and ends[-1] == start + 300_000
@@ -111,6 +112,7 @@ def test_click_or_missing_accounts_veto(spark):
     for rows in (clicked, cart, single):
         events = ingest.parse_event_logs(logs(spark, rows))
         assert alerts.coupon_alert_rule(alerts.device_window_activity(events)).count() == 0
+        assert alerts.coupon_alerts(events).count() == 0
 
 
 def test_window_events_keep_repeats_in_order_and_drop_copies(spark):
