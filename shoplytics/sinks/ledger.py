@@ -2,7 +2,8 @@
 
 Within a micro-batch the earliest copy of each key wins (a window rank);
 keys emitted by earlier batches are read back from the ledger, which is
-partitioned by event hour so that only the last ``horizon_hours`` are read.
+partitioned by event day so that only the days within ``horizon_hours`` of
+the batch are read.
 The ledger is itself batch-keyed: a replayed batch ignores its own earlier
 entries and rewrites them, so it emits exactly what it emitted before.
 """
@@ -14,7 +15,7 @@ from pyspark.errors import AnalysisException
 
 from shoplytics.sinks.store import BATCH, write_batch
 
-HOUR = "event_hour"
+DAY = "event_day"
 
 
 class KeyLedger:
@@ -23,7 +24,7 @@ class KeyLedger:
 
     def _schema(self, sample: DataFrame) -> str:
         fields = ", ".join(f"{k} {sample.schema[k].dataType.simpleString()}" for k in self.keys)
-        return f"{fields}, {HOUR} bigint, {BATCH} bigint"
+        return f"{fields}, {DAY} bigint, {BATCH} bigint"
 
     def fresh(self, spark: SparkSession, batch: DataFrame, batch_id: int, order: list[str],
               time_col: str) -> DataFrame:
@@ -33,16 +34,21 @@ class KeyLedger:
         low = batch.agg(F.min(time_col)).first()[0]
         if low is None:
             return firsts
-        low_hour = int(low.timestamp() // 3600) - self.horizon_hours
+        low_day = int((low.timestamp() - self.horizon_hours * 3600) // 86400)
         try:
             seen = (spark.read.schema(self._schema(batch)).parquet(self.path)
-                    .where((F.col(HOUR) >= F.lit(low_hour)) & (F.col(BATCH) < F.lit(batch_id)))
+                    .where((F.col(DAY) >= F.lit(low_day)) & (F.col(BATCH) < F.lit(batch_id)))
                     .select(*self.keys))
         except AnalysisException:
             return firsts
         return firsts.join(seen, self.keys, "left_anti")
 
     def record(self, fresh: DataFrame, batch_id: int, time_col: str) -> None:
-        """Remember the keys emitted by ``batch_id`` under their event hour."""
-        hour = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(3600)).cast("long")
-        write_batch(fresh.select(*self.keys, hour.alias(HOUR)), self.path, batch_id, (HOUR,))
+        """Remember the keys emitted by ``batch_id`` under their event day.
+
+        The keys of one batch are few, so they are clustered by day first and
+        each day folder gets one file.
+        """
+        day = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(86400)).cast("long")
+        keys = fresh.select(*self.keys, day.alias(DAY)).repartition(DAY)
+        write_batch(keys, self.path, batch_id, (DAY,))
