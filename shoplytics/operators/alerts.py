@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplytics.functions.alert_ids import alert_id
+from shoplytics.session import checkpoint_root
 
 WINDOW_MS = 300_000
 SLIDE_MS = 6_000
@@ -91,15 +92,21 @@ def device_window_activity(events: DataFrame, window_ms: int = WINDOW_MS,
 
 
 def coupon_alerts(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                  min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+                  min_accounts: int = MIN_ACCOUNTS, materialize: bool = True) -> DataFrame:
     """``coupon_alert_rule`` over ``device_window_activity``, computed in two steps.
 
     First only the narrow evidence (coupon accounts and the click flag) is
     expanded to find the qualifying windows; then just those windows are
     expanded back to their panes and joined to the full pane rows.  Event
-    lists are never copied into windows that cannot alert.
+    lists are never copied into windows that cannot alert.  Both steps read
+    the pane table, so by default it is written once with a reliable
+    ``checkpoint()`` (into the shared checkpoint folder) instead of parsing
+    and aggregating the logs twice.
     """
     panes = event_panes(events, slide_ms)
+    if materialize:
+        checkpoint_root(events.sparkSession)
+        panes = panes.checkpoint()
     narrow = _expand(panes.select("mid", "pane", "p_uids", "p_clicked"), window_ms, slide_ms)
     candidates = (narrow.groupBy("mid", "window_end")
                   .agg(F.array_distinct(F.flatten(F.collect_list("p_uids"))).alias("uids"),
