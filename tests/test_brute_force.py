@@ -88,3 +88,23 @@ def test_first_startup_equals_brute_force(spark, rows):
         if (day, mid) not in best or key < best[(day, mid)][0]:
             best[(day, mid)] = (key, (ts, uid, os_name))
     assert got == {k: v[1] for k, v in best.items()}
+
+
+phones = st.lists(st.text(alphabet="0123456789-+ ", min_size=0, max_size=30), min_size=1, max_size=10)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=phones)
+def test_phone_mask_is_idempotent_and_hides_every_run(spark, values):
+    import re
+
+    from shoplytics.functions import mask_name, mask_phone
+    df = spark.createDataFrame([(v,) for v in values], "p string")
+    once = df.select(mask_phone("p").alias("p"))
+    twice = once.select(mask_phone("p").alias("p"))
+    got_once = [r["p"] for r in once.collect()]
+    assert got_once == [r["p"] for r in twice.collect()]
+    assert got_once == [re.sub(r"(\d{3})\d{4}(\d{4})", r"\1****\2", v) for v in values]
+    assert all(not re.search(r"\d{11}", v) for v in got_once)
+    names = df.select(mask_name("p").alias("n")).collect()
+    assert [r["n"] for r in names] == [v[:1] + "**" for v in values]
