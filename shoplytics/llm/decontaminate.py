@@ -18,13 +18,13 @@ import string
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"   # on text without capitals
 WINDOW_WORDS = 10
 
 
 def words(text: Column | str) -> Column:
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(lower, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def item_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -51,7 +51,7 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Per document: words, words inside benchmark windows, the items found, and whether there are any."""
     windows = rarest_words(item_windows(benchmark, size), docs)
-    placed = docs.select("doc_id", words("text").alias("words")) \
+    placed = docs.select("doc_id", F.explode(F.array(words("text"))).alias("words")) \
         .select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
     start = F.col("at") - F.col("place")
     found = placed.join(windows, "word").where((start >= 0) & (start + F.col("n") <= F.col("n_words"))) \
