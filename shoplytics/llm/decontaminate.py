@@ -18,8 +18,11 @@ import string
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shoplytics.session import run_dir
+
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"   # on text without capitals
 WINDOW_WORDS = 10
+BROADCAST_WORDS = 200_000   # a longer list of words is shuffled to the documents' words instead
 
 
 def words(text: Column | str) -> Column:
@@ -35,13 +38,19 @@ def item_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         .select("item_id", F.slice("words", F.col("first"), size).alias("window")).distinct()
 
 
+def with_words(placed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows of ``placed`` whose ``word`` is ``listed``; a short list goes to every task."""
+    listed = listed.distinct()
+    return placed.join(F.broadcast(listed) if listed.count() <= BROADCAST_WORDS else listed, "word", "left_semi")
+
+
 def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """``windows`` with the ``word`` of each that the documents hold least often, and its ``place``.
 
     A window with a word that no document has cannot occur and is dropped.
     """
-    used = windows.select(F.explode("window").alias("word")).distinct()
-    counts = docs.select(F.explode(words("text")).alias("word")).join(used, "word").groupBy("word").count()
+    counts = with_words(docs.select(F.explode(words("text")).alias("word")), windows.select(F.explode("window").alias("word"))) \
+        .groupBy("word").count()
     placed = windows.select("item_id", "window", F.posexplode("window").alias("place", "word")).join(counts, "word", "left")
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "place")).alias("rarest")
     return placed.groupBy("item_id", "window").agg(rarest).where("rarest.count > 0") \
@@ -50,11 +59,13 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Per document: words, words inside benchmark windows, the items found, and whether there are any."""
-    windows = rarest_words(item_windows(benchmark, size), docs)
+    table = f"{run_dir(docs.sparkSession, 'benchmark-windows')}/windows"
+    rarest_words(item_windows(benchmark, size), docs).write.parquet(table)
+    windows = docs.sparkSession.read.parquet(table)
     placed = docs.select("doc_id", F.explode(F.array(words("text"))).alias("words")) \
         .select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
     start = F.col("at") - F.col("place")
-    found = placed.join(windows, "word").where((start >= 0) & (start + F.col("n") <= F.col("n_words"))) \
+    found = with_words(placed, windows.select("word")).join(windows, "word").where((start >= 0) & (start + F.col("n") <= F.col("n_words"))) \
         .groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "n", "item_id", "window")).alias("found"))
 
     def verify(text: Column) -> Column:
