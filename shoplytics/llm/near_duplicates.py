@@ -34,7 +34,7 @@ PERCENT = 80
 BANDS, BAND_HASHES = 12, 2
 COUNTERS, SEGMENTS = 1 << 20, 64
 BROADCAST_KEYS = 1_000_000   # a longer list of keys is shuffled instead
-_SEEDS = np.random.default_rng(5).integers(0, 1 << 63, BANDS * BAND_HASHES, np.uint64)
+_SEEDS = np.random.default_rng(5).integers(0, 1 << 63, BANDS * BAND_HASHES, np.uint64) | np.uint64(1)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
@@ -48,7 +48,7 @@ def set_profiles(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, tokens in zip(batch["doc_id"], shingle_sets(batch["text"])):
-                lowest = [int(mixed(tokens ^ seed).min()) for seed in _SEEDS] if len(tokens) else []
+                lowest = [int((tokens * seed).min()) for seed in _SEEDS] if len(tokens) else []
                 bands = [hash((i, *lowest[i:i + BAND_HASHES])) for i in range(0, len(lowest), BAND_HASHES)]
                 rows.append((doc_id, len(tokens), int(mixed(tokens).sum().astype(np.int64)), bands))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "set_hash", "bands"])

@@ -9,6 +9,7 @@ shingles share a 64-bit hash with a chance of about one in 10**19.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -24,12 +25,18 @@ UNBASE = pow(BASE, -1, 1 << 64)
 WORD_FACTORS = _rng.integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) | np.uint64(1)
 
 
-def powers(base: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=8)
+def _power_table(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out)
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64, from a table kept for texts up to twice as long."""
+    return _power_table(base, max(1 << 16, 1 << n.bit_length()))[:n]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
