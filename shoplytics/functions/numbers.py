@@ -15,7 +15,8 @@ def decimal_number(text) -> Column:
     Anything else, including ``NaN`` and ``Infinity``, becomes NULL instead of an
     error.
     """
-    return _col(text).try_cast("decimal(38,10)").cast("double")
+    number = _col(text).try_cast("double")
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def whole_number(text) -> Column:
@@ -24,6 +25,6 @@ def whole_number(text) -> Column:
 
 
 def line_amount(price, quantity) -> Column:
-    """Price times quantity rounded half up to cents, as an exact decimal."""
-    exact = _col(price).cast("decimal(24,8)") * _col(quantity).cast("decimal(18,0)")
-    return F.round(exact, 2).cast("decimal(38,2)")
+    """Price times quantity rounded half up to cents, as an exact decimal; NULL for a price beyond 24 digits."""
+    exact = F.try_multiply(_col(price).try_cast("decimal(24,8)"), _col(quantity).try_cast("decimal(18,0)"))
+    return F.round(exact, 2).try_cast("decimal(38,2)")

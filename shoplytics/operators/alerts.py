@@ -169,11 +169,15 @@ def top_coupon_items(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("log_date", F.col("rank").cast("int").alias("rank"), "item_id", "accounts")
 
 
-def approx_device_accounts(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct coupon accounts per day and device (HyperLogLog++)."""
+def approx_device_accounts(events: DataFrame) -> DataFrame:
+    """Distinct coupon accounts per day and device.
+
+    Counted exactly: most devices have a handful, for which a sketch is both
+    larger than the accounts and less accurate.
+    """
     coupons = events.where((F.col("event_id") == F.lit(COUPON)) & F.col("uid").isNotNull())
     return coupons.groupBy("log_date", "mid").agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("accounts"))
+        F.count_distinct("uid").cast("double").alias("accounts"))
 
 
 def direct_coupons(startups: DataFrame, events: DataFrame) -> DataFrame:

@@ -44,8 +44,12 @@ def with_envelope(raw: DataFrame, route_on: str = "text") -> DataFrame:
     ``mid`` is a non-empty string, ``topic`` the routing decision and ``ts`` the
     receive time in epoch milliseconds.
     """
-    doc = F.try_parse_json(F.col("body"))
-    out = raw.withColumn("doc", doc)
+    # The parser stops after a value, so the body is parsed inside an object whose last member must follow it.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit('{"doc":['), F.col("body"), F.lit('],"end":1}')))
+    alone = (F.try_variant_get("whole", "$.end", "int") == 1) & F.try_variant_get("whole", "$.doc[1]", "variant").isNull()
+    out = raw.withColumn("whole", whole) \
+        .withColumn("doc", F.when(alone, F.try_variant_get("whole", "$.doc[0]", "variant"))).drop("whole")
     is_object = F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{")
     mid_type = F.schema_of_variant(F.try_variant_get(F.col("doc"), "$.mid", "variant"))
     mid_text = member_text(F.col("doc"), "mid")
@@ -80,10 +84,11 @@ def unique_offsets(raw: DataFrame) -> DataFrame:
 def stamped_value() -> Column:
     """The body object with member ``ts`` set to the receive time (epoch ms).
 
-    Every other member keeps its name, value and JSON type.  Only evaluated for
+    Every other member keeps its name, value and JSON type; of repeated members
+    the last one counts.  Only evaluated for
     rows that parsed as objects.
     """
-    members = F.from_json(F.col("body"), "map<string,variant>")
+    members = F.col("doc").cast("map<string,variant>")
     kept = F.map_filter(members, lambda k, v: k != F.lit("ts"))
     stamp = F.create_map(F.lit("ts"), F.col("ts").cast("variant"))
     return F.to_json(F.map_concat(kept, stamp))

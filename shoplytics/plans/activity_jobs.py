@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplytics.functions.clock import day_before, utc_millis
 from shoplytics.operators import activity, ingest
 from shoplytics.plans.params import INCREMENTAL_CUT, REPORT_DATE
 from shoplytics.sources.tables import app_logs
 
 
-def startup_rows(spark: SparkSession, base: str, dedupe: bool = True) -> DataFrame:
-    return ingest.parse_startup_logs(app_logs(spark, base), dedupe=dedupe)
+DAY_SECONDS = 86_400
 
 
-def dau_rows(spark: SparkSession, base: str) -> DataFrame:
+def startup_rows(spark: SparkSession, base: str, dedupe: bool = True, *,
+                 since: str | None = None, until: str | None = None) -> DataFrame:
+    """Startups received on the dates ``since`` to ``until``; the scan skips the rest of the history."""
+    logs = app_logs(spark, base)
+    if since:
+        logs = logs.where(F.col("received_at") >= F.timestamp_seconds(F.lit(utc_millis(f"{since} 00:00:00") // 1000)))
+    if until:
+        logs = logs.where(F.col("received_at") < F.timestamp_seconds(F.lit(utc_millis(f"{until} 00:00:00") // 1000 + DAY_SECONDS)))
+    return ingest.parse_startup_logs(logs, dedupe=dedupe)
+
+
+def dau_rows(spark: SparkSession, base: str, since: str | None = None, until: str | None = None) -> DataFrame:
     """first_startup over the whole log; repeated offsets cannot change a minimum,
     so the offset shuffle is skipped."""
-    return activity.first_startup(startup_rows(spark, base, dedupe=False))
+    return activity.first_startup(startup_rows(spark, base, dedupe=False, since=since, until=until))
 
 
 def first_startup_job(spark: SparkSession, base: str) -> DataFrame:
@@ -24,24 +35,24 @@ def first_startup_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unseen_devices_job(spark: SparkSession, base: str, cut: str = INCREMENTAL_CUT) -> DataFrame:
-    return activity.unseen_devices(startup_rows(spark, base), cut)
+    return activity.unseen_devices(startup_rows(spark, base, since=cut[:10]), cut)
 
 
 def dau_total_job(spark: SparkSession, base: str, date: str = REPORT_DATE) -> DataFrame:
-    return activity.dau_total(dau_rows(spark, base), date)
+    return activity.dau_total(dau_rows(spark, base, date, date), date)
 
 
 def dau_by_hour_job(spark: SparkSession, base: str, date: str = REPORT_DATE) -> DataFrame:
-    return activity.dau_by_hour(dau_rows(spark, base), date)
+    return activity.dau_by_hour(dau_rows(spark, base, date, date), date)
 
 
 def dau_today_vs_yesterday_job(spark: SparkSession, base: str, date: str = REPORT_DATE) -> DataFrame:
-    return activity.dau_today_vs_yesterday(dau_rows(spark, base), date)
+    return activity.dau_today_vs_yesterday(dau_rows(spark, base, day_before(date), date), date)
 
 
 def dau_hourly_dense_job(spark: SparkSession, base: str, date: str = REPORT_DATE) -> DataFrame:
     """The dashboard's entry query: 24 hours of a date and the day before."""
-    return activity.dau_hourly_dense(spark, dau_rows(spark, base), date)
+    return activity.dau_hourly_dense(spark, dau_rows(spark, base, day_before(date), date), date)
 
 
 def new_devices_job(spark: SparkSession, base: str) -> DataFrame:
@@ -49,8 +60,8 @@ def new_devices_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def realtime_totals_job(spark: SparkSession, base: str, date: str = REPORT_DATE) -> DataFrame:
-    startups = startup_rows(spark, base, dedupe=False)
-    return activity.realtime_totals(activity.first_startup(startups), startups, date)
+    return activity.realtime_totals(dau_rows(spark, base, date, date),
+                                    startup_rows(spark, base, dedupe=False, until=date), date)
 
 
 def dau_breakdown_job(spark: SparkSession, base: str) -> DataFrame:

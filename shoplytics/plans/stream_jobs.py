@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.plans.params import AGE_AS_OF
 from shoplytics.session import run_dir
-from shoplytics.sinks.store import AppendTable, DauTable
+from shoplytics.sinks.store import AppendTable, DauTable, KeyedTable
 from shoplytics.sinks.topics import TopicSink
 from shoplytics.sources.tables import user_dimension_scan
 from shoplytics.streaming import cdc as cdc_stream
 from shoplytics.streaming.dau import start_dau, start_rejects
 from shoplytics.streaming.log_ingest import REJECTS_SCHEMA, IngestOutputs, start_log_ingest
-from shoplytics.streaming.sources import change_source, topic_source, unique_messages
+from shoplytics.streaming.sources import change_source, offset_ledger, topic_source
 
 ONCE = {"availableNow": True}
 MESSAGES_SCHEMA = "log_offset bigint, value string, arrival_ts timestamp"
@@ -45,10 +45,16 @@ def topic_source_job(spark: SparkSession, base: str) -> DataFrame:
     """The app-log topic as messages, each offset once, bodies untouched."""
     root = run_dir(spark, "topic_source")
     table = AppendTable(f"{root}/messages", MESSAGES_SCHEMA)
+    ledger = offset_ledger(f"{root}/offsets")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = ledger.fresh(batch.sparkSession, batch, batch_id, ["arrival_ts"]).persist()
+        table.append(fresh, batch_id)
+        ledger.record(fresh, batch_id)
+        fresh.unpersist()
 
     def start():
-        msgs = unique_messages(app_log_stream(spark, base))
-        return (msgs.writeStream.foreachBatch(lambda b, i: table.append(b, i))
+        return (app_log_stream(spark, base).writeStream.foreachBatch(write)
                 .option("checkpointLocation", f"{root}/checkpoint").trigger(**ONCE).start())
 
     _run(start)
@@ -77,7 +83,7 @@ def topic_sink_job(spark: SparkSession, base: str) -> DataFrame:
 def dau_stream_job(spark: SparkSession, base: str) -> DataFrame:
     root = run_dir(spark, "dau_stream")
     table = DauTable(f"{root}/dau")
-    rejects = AppendTable(f"{root}/rejects", REJECTS_SCHEMA)
+    rejects = KeyedTable(f"{root}/rejects", REJECTS_SCHEMA, key="log_offset")
     _run(lambda: start_dau(app_log_stream(spark, base), table, f"{root}/checkpoint", trigger=ONCE))
     _run(lambda: start_rejects(app_log_stream(spark, base), rejects, f"{root}/rejects_checkpoint",
                                trigger=ONCE), runs=1)

@@ -24,10 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.operators import cdc
 from shoplytics.operators.sales import enrich_with_user, order_line_interval_join
-from shoplytics.sinks.ledger import KeyLedger
+from shoplytics.sinks.ledger import KeyLedger, id_bucket, number_bucket
 from shoplytics.sinks.store import BATCH, AppendTable, KeyedTable
 from shoplytics.sinks.topics import TopicSink
-from shoplytics.streaming.sources import CHANGE_LATENESS
 
 MESSAGE_SCHEMA = "entry_id bigint, row_index int, topic string, value string, arrival_ts timestamp"
 ROW_SCHEMA = ("entry_id bigint, row_index int, topic string, arrival_ts timestamp, "
@@ -48,33 +47,26 @@ def _trigger(trigger: dict | None, default: str) -> dict:
     return trigger or {"processingTime": default}
 
 
-def _horizon_hours(lateness: str) -> int:
-    amount, unit = lateness.split()
-    hours = {"hour": 1, "hours": 1, "day": 24, "days": 24}[unit]
-    return int(amount) * hours
-
-
 def start_cdc_route(entries: DataFrame, messages: AppendTable, topics: TopicSink, ledger_path: str,
-                    checkpoint: str, *, lateness: str = CHANGE_LATENESS,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
     """Publish one message per inserted order or line row to its topic, and keep
     the messages (with their arrival time) in ``messages``.
 
-    Each entry id is published once, from its earliest copy; a copy resent
-    more than ``lateness`` after the first is treated as new.
+    Each entry id is published once, from its earliest copy; copies resent
+    later, however long after, are dropped.
     """
     spark = entries.sparkSession
     routed = cdc.routed_entries(entries)
-    ledger = KeyLedger(ledger_path, ["entry_id"], _horizon_hours(lateness))
+    ledger = KeyLedger(ledger_path, ["entry_id"], number_bucket("entry_id"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        fresh = ledger.fresh(spark, batch, batch_id, ["arrival_ts"], "arrival_ts").persist()
+        fresh = ledger.fresh(spark, batch, batch_id, ["arrival_ts"]).persist()
         rows = cdc.images_of(fresh).select("entry_id", "row_index", "topic",
                                            F.to_json("image").alias("value"), "arrival_ts")
         messages.append(rows, batch_id)
         topics.publish(rows, batch_id)
-        ledger.record(fresh, batch_id, "arrival_ts")
+        ledger.record(fresh, batch_id)
         fresh.unpersist()
         batch.unpersist()
 
@@ -89,21 +81,20 @@ def message_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_row_dedup(messages: DataFrame, rows: AppendTable, rejects: AppendTable, ledger_path: str,
-                    checkpoint: str, *, lateness: str = CHANGE_LATENESS,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
     """Order and line rows once per (table, id), earliest arrival then smallest
     entry id, into the row table; rows without an id are quarantined."""
     spark = messages.sparkSession
-    ledger = KeyLedger(ledger_path, ["topic", "id"], _horizon_hours(lateness))
+    ledger = KeyLedger(ledger_path, ["topic", "id"], id_bucket("topic", "id"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         images = batch.withColumn("image", F.from_json("value", "map<string,string>")).drop("value").persist()
         rejects.append(cdc.keyless(images), batch_id)
         keyed = images.where(F.col("image")["id"].isNotNull() & (F.col("image")["id"] != F.lit(""))) \
             .withColumn("id", F.col("image")["id"])
-        fresh = ledger.fresh(spark, keyed, batch_id, ["arrival_ts", "entry_id", "row_index"], "arrival_ts").persist()
+        fresh = ledger.fresh(spark, keyed, batch_id, ["arrival_ts", "entry_id", "row_index"]).persist()
         rows.append(fresh.select("entry_id", "row_index", "topic", "arrival_ts", "image", "id"), batch_id)
-        ledger.record(fresh, batch_id, "arrival_ts")
+        ledger.record(fresh, batch_id)
         fresh.unpersist()
         images.unpersist()
 
@@ -112,23 +103,33 @@ def start_row_dedup(messages: DataFrame, rows: AppendTable, rejects: AppendTable
 
 
 def start_sale_join(spark: SparkSession, rows_path: str, load_users: Callable[[], DataFrame], as_of: str,
-                    sales: KeyedTable, checkpoint: str, *, lateness: str = CHANGE_LATENESS,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    sales: KeyedTable, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
     """Join order and line rows in either arrival order, add the buyer, store.
 
-    The join keeps waiting orders and lines in state until the watermark
-    passes their arrival plus thirty minutes.  ``load_users`` is called for
-    every batch so the current user table is used.  The sale table is keyed
-    by line id, so rows re-read after an upstream replay are stored once.
+    Each batch of new rows meets the stored rows that arrived within thirty
+    minutes of it, so no row is too late to match and no state is kept.
+    ``load_users`` is called for every batch so the current user table is used.
+    The sale table is keyed by line id, so a line found twice is stored once.
     """
-    rows = (spark.readStream.schema(f"{ROW_SCHEMA}, {BATCH} bigint").parquet(rows_path).drop(BATCH)
-            .withWatermark("arrival_ts", lateness))
-    orders = cdc.orders_from_images(rows.where(F.col("topic") == F.lit(cdc.ORDER_TABLE)))
-    lines = cdc.lines_from_images(rows.where(F.col("topic") == F.lit(cdc.LINE_TABLE)))
-    joined = order_line_interval_join(orders, lines)
+    schema = f"{ROW_SCHEMA}, {BATCH} bigint"
+    wait = F.expr("interval 30 minutes")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sales.upsert(enrich_with_user(batch, load_users(), as_of), batch_id)
+    def typed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (cdc.orders_from_images(rows.where(F.col("topic") == F.lit(cdc.ORDER_TABLE))),
+                cdc.lines_from_images(rows.where(F.col("topic") == F.lit(cdc.LINE_TABLE))))
 
-    return (joined.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min("arrival_ts").alias("low"), F.max("arrival_ts").alias("high")).first()
+        if span["low"] is None:
+            return
+        stored = spark.read.schema(schema).parquet(rows_path).drop(BATCH) \
+            .where(F.col("arrival_ts").between(F.lit(span["low"]) - wait, F.lit(span["high"]) + wait))
+        new_orders, new_lines = typed(batch)
+        all_orders, all_lines = typed(stored)
+        joined = order_line_interval_join(all_orders, new_lines) \
+            .unionByName(order_line_interval_join(new_orders, all_lines))
+        sales.upsert(enrich_with_user(joined, load_users(), as_of), batch_id)
+
+    rows = spark.readStream.schema(schema).parquet(rows_path).drop(BATCH)
+    return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger, "3 seconds")).start())

@@ -2,52 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplytics.operators.activity import DAU_COLUMNS, TIE_BREAK
+from shoplytics.operators.activity import first_startup
 from shoplytics.operators.ingest import log_rejects, messages_as_logs, parse_startup_logs
-from shoplytics.sinks.store import AppendTable, DauTable
-from shoplytics.streaming.sources import LOG_LATENESS
+from shoplytics.sinks.store import DauTable, KeyedTable
 
 
-def daily_first_startups(messages: DataFrame, lateness: str = LOG_LATENESS) -> DataFrame:
-    """Streaming first startups per (day, device) in update mode.
+def start_dau(messages: DataFrame, table: DauTable, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Upsert each batch's first startups per device and day into the DAU table.
 
-    ``min`` over the tie-break struct corrects itself when an earlier startup
-    arrives late, unlike keeping the first row to arrive.  Grouping by a one-day
-    window on the watermarked receive time lets Spark drop a day's state once
-    the watermark passes it.  Repeated deliveries cannot change a minimum, so no
-    dedup state is kept.
+    The table keeps the earliest startup over all batches, so the job holds no
+    state: rows may come in any order and however late, and repeated deliveries
+    cannot change a minimum.
     """
-    logs = messages_as_logs(messages.withWatermark("arrival_ts", lateness))
-    startups = parse_startup_logs(logs, dedupe=False, keep=("received_at",))
-    best = F.min(F.struct(*TIE_BREAK, "log_hour")).alias("best")
-    agg = startups.groupBy(F.window("received_at", "1 day").alias("day"), "log_date", "mid").agg(best)
-    return agg.select(*[F.col(f"best.{c}").alias(c) if c not in ("mid", "log_date") else F.col(c)
-                        for c in DAU_COLUMNS])
-
-
-def start_dau(messages: DataFrame, table: DauTable, checkpoint: str, *,
-              lateness: str = LOG_LATENESS, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each batch's changed first startups into the DAU table."""
-    firsts = daily_first_startups(messages, lateness)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(first_startup(parse_startup_logs(messages_as_logs(batch), dedupe=False)), batch_id)
 
-    return (firsts.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
 
-def start_rejects(messages: DataFrame, rejects: AppendTable, checkpoint: str, *,
+def start_rejects(messages: DataFrame, rejects: KeyedTable, checkpoint: str, *,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Quarantine unusable logs of a message stream next to a job's output."""
+    """Quarantine unusable logs of a message stream, each offset once, next to a job's output."""
     bad = log_rejects(messages_as_logs(messages), dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rejects.append(batch.dropDuplicates(["log_offset"]), batch_id)
+        rejects.upsert(batch, batch_id)
 
     return (bad.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplytics.operators.ingest import log_rejects, messages_as_logs, stamped_logs
 from shoplytics.sinks.store import AppendTable, write_batch
 from shoplytics.sinks.topics import TopicSink, read_text_batches
-from shoplytics.streaming.sources import LOG_LATENESS, unique_messages
+from shoplytics.streaming.sources import offset_ledger
 
 STAMPED_SCHEMA = "log_offset bigint, topic string, value string, log_date string"
 REJECTS_SCHEMA = "log_offset bigint, body string, reason string"
@@ -31,26 +31,28 @@ class IngestOutputs:
 
 
 def start_log_ingest(messages: DataFrame, outputs: IngestOutputs, checkpoint: str, *,
-                     route_on: str = "text", lateness: str = LOG_LATENESS,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     route_on: str = "text", trigger: dict | None = None) -> StreamingQuery:
     """Run the ingest job over a message stream.
 
     Each micro-batch is parsed once (persisted) and written to four sinks, all
     keyed by the batch id, so a batch replayed after a restart rewrites the
-    same files.
+    same files.  A ledger of offsets drops repeated deliveries and keeps every
+    log, however late it comes.
     """
-    logs = messages_as_logs(unique_messages(messages, lateness))
+    ledger = offset_ledger(f"{outputs.root}/offsets")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(messages_of_batch: DataFrame, batch_id: int) -> None:
+        spark = messages_of_batch.sparkSession
+        batch = messages_as_logs(ledger.fresh(spark, messages_of_batch, batch_id, ["arrival_ts"])).persist()
         stamped = stamped_logs(batch, route_on, dedupe=False).persist()
         outputs.stamped.append(stamped, batch_id)
         write_batch(stamped.select("log_date", "value"), outputs.archive_path, batch_id,
                     ("log_date",), fmt="text")
         outputs.topics.publish(stamped, batch_id)
         outputs.rejects.append(log_rejects(batch, dedupe=False), batch_id)
+        ledger.record(batch, batch_id)
         stamped.unpersist()
         batch.unpersist()
 
-    return (logs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())

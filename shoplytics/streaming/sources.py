@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplytics.sinks.ledger import KeyLedger, number_bucket
 from shoplytics.sources.tables import APP_LOGS_SCHEMA, CHANGE_LOG_SCHEMA
 
-# How far behind its neighbours a record may arrive and still count.
+# How far behind its neighbours an event may arrive before its alert windows close.
 LOG_LATENESS = "3 hours"
-CHANGE_LATENESS = "4 hours"
 
 
 def _file_stream(spark: SparkSession, path: str, schema: str, file_filter: str | None,
@@ -41,14 +41,9 @@ def topic_source(spark: SparkSession, path: str | None = None, *, file_filter: s
     return raw.select("log_offset", F.col("body").alias("value"), F.col("received_at").alias("arrival_ts"))
 
 
-def unique_messages(messages: DataFrame, lateness: str = LOG_LATENESS) -> DataFrame:
-    """Drop repeated deliveries of an offset.
-
-    Copies are identical, arrival time included, so the arrival time joins the
-    key and the watermark expires the dedup state.
-    """
-    return (messages.withWatermark("arrival_ts", lateness)
-            .dropDuplicates(["log_offset", "arrival_ts"]))
+def offset_ledger(path: str) -> KeyLedger:
+    """Remembers which offsets a job has taken, so a repeated delivery counts once and a late one is kept."""
+    return KeyLedger(path, ["log_offset"], number_bucket("log_offset"))
 
 
 def change_source(spark: SparkSession, path: str, *, file_filter: str | None = None,
