@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-DIMENSIONS = 2048
+DIMENSIONS = 512
 NGRAM = 3
 NO_LANGUAGE = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -33,7 +33,7 @@ class Encoder:
         self.dimensions, self.ngram = dimensions, ngram
         self.letters: dict[int, np.ndarray] = {}
         self.rows: dict[int, int] = {}
-        self.vectors = np.empty((1024, dimensions), np.int8)
+        self.vectors = np.empty((1024, dimensions), np.float32)
 
     def _letter(self, code: int) -> np.ndarray:
         if code not in self.letters:
@@ -67,7 +67,7 @@ class Encoder:
             if len(self.rows) + len(part) > 2 * CACHED_NGRAMS:
                 self.rows.clear()
             rows = [self._row(g) for g in part]
-            total += counts[i:i + CACHED_NGRAMS].astype(np.float32) @ self.vectors[rows].astype(np.float32)
+            total += counts[i:i + CACHED_NGRAMS].astype(np.float32) @ self.vectors[rows]
         return total
 
 

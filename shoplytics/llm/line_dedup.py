@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shoplytics.llm.keys import keep_keys
+from shoplytics.session import run_dir
+
 MIN_WORDS = 8
 MAX_EDITS = 3
 FEW_SENTENCES = 4
@@ -35,36 +38,46 @@ def long_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def deletion_variants(lines: DataFrame) -> DataFrame:
     """One row per line and part: the hash of the rest of the line, and the part left out.
 
+    ``mark`` tells different lines apart.
+
     The rest is hashed as the sum of its parts' hashes, each with its place, so a
     line of n parts costs n steps and not n squared.
     """
     hashed = lines.withColumn("hashes", F.transform("parts", lambda part, i: F.shiftright(F.xxhash64(part, i), 20)))
     summed = hashed.withColumn("sum", F.aggregate("hashes", F.lit(0).cast("long"), lambda a, b: a + b))
-    return summed.select("doc_id", "line", F.size("parts").alias("n"), "sum", F.posexplode(F.arrays_zip("parts", "hashes")).alias("place", "part")) \
-        .select("doc_id", "line", F.xxhash64("n", "place", F.col("sum") - F.col("part.hashes")).alias("variant"), F.col("part.parts").alias("part"))
+    return summed.select("doc_id", "line", F.hash("whole").alias("mark"), F.size("parts").alias("n"), "sum", F.posexplode(F.arrays_zip("parts", "hashes")).alias("place", "part")) \
+        .select("doc_id", "line", "mark", F.xxhash64("n", "place", F.col("sum") - F.col("part.hashes")).alias("variant"), F.col("part.parts").alias("part"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS) -> DataFrame:
     """``doc_id`` and ``line`` of every line that repeats an earlier one within the bound."""
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "line-dedup")
     lines = long_lines(docs, min_words)
     place = F.struct("doc_id", "line")
-    # Equal lines first: only the earliest of each takes part in the search for near ones.
-    firsts = lines.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    copies = lines.select("doc_id", "line", "whole").join(firsts.where("n > 1"), "whole") \
-        .where(place != F.col("first")).select("doc_id", "line")
-    variants = deletion_variants(lines.join(firsts.select("whole", "first.*"), ["whole", "doc_id", "line"], "left_semi"))
-    earliest = variants.groupBy("variant").agg(F.min(F.struct("doc_id", "line", "part")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    near = variants.join(earliest, "variant") \
+    firsts = lines.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = lines.select("doc_id", "line", "whole").join(firsts, "whole").where(place != F.col("first")).select("doc_id", "line")
+
+    # Variants of different lines only: few are shared, and only those carry text to the next shuffle.
+    variants = deletion_variants(lines)
+    variants.groupBy("variant").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high") \
+        .select("variant").write.parquet(f"{folder}/shared")
+    keep_keys(variants, spark.read.parquet(f"{folder}/shared"), "variant").write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    earliest = near.groupBy("variant").agg(F.min(F.struct("doc_id", "line", "part")).alias("first"))
+    close = near.join(earliest, "variant") \
         .where((place != F.struct("first.doc_id", "first.line"))
                & (F.levenshtein("part", F.col("first.part"), max_edits) >= 0)).select("doc_id", "line")
-    return copies.unionByName(near)
+    return copies.unionByName(close)
 
 
 def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and their number in ``n_removed``."""
-    removed = repeated_lines(docs, min_words, max_edits).groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
+    spark, table = docs.sparkSession, f"{run_dir(docs.sparkSession, 'line-dedup')}/removed"
+    repeated_lines(docs, min_words, max_edits).groupBy("doc_id").agg(F.collect_set("line").alias("removed")).write.parquet(table)
+    removed, docs = spark.read.parquet(table), docs.drop("n_removed", "removed")
+    ids, names = removed.select("doc_id"), docs.columns
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
-    joined = docs.drop("n_removed").join(removed.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"), "left").drop("id")
-    return joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept))) \
-        .withColumn("n_removed", F.greatest(F.coalesce(F.size("removed"), F.lit(0)), F.lit(0)).cast("long")).drop("removed") \
-        .where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    changed = keep_keys(docs, ids, "doc_id").join(removed, "doc_id").withColumn("text", F.concat_ws("\n", kept)) \
+        .where(F.trim("text") != "").select(*names, F.size("removed").cast("long").alias("n_removed"))
+    whole = keep_keys(docs, ids, "doc_id", "left_anti").select(*names, F.lit(0).cast("long").alias("n_removed"))
+    return whole.unionByName(changed)

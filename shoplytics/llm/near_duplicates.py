@@ -26,6 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from shoplytics.llm.keys import keep_keys
 from shoplytics.llm.shingles import mixed, shingle_sets
 from shoplytics.operators.graph import connected_components
 from shoplytics.session import run_dir
@@ -33,15 +34,9 @@ from shoplytics.session import run_dir
 PERCENT = 80
 BANDS, BAND_HASHES = 12, 2
 COUNTERS, SEGMENTS = 1 << 20, 64
-BROADCAST_KEYS = 1_000_000   # a longer list of keys is shuffled instead
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 63, BANDS * BAND_HASHES, np.uint64) | np.uint64(1)
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Rows whose ``name`` is among the distinct ``keys``; a short list goes to every task."""
-    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, name, "left_semi")
-
-
 def set_profiles(docs: DataFrame) -> DataFrame:
     """Per document: size and hash of its shingle set, and its min-hash bands."""
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

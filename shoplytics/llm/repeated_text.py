@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from shoplytics.llm.near_duplicates import keep_keys
+from shoplytics.llm.keys import keep_keys
 from shoplytics.llm.shingles import BASE, UNBASE, mixed, powers
 from shoplytics.session import run_dir
 
