@@ -79,11 +79,15 @@ def language_prototypes(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, sums = Encoder(), {}
         for batch in batches:
+            found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
             for text, lang in zip(batch["text"], batch["lang"]):
                 grams, counts = encoder.counts(text)
                 if len(grams):
-                    vector = encoder.bundle(grams, counts)
-                    sums[lang] = sums.get(lang, 0) + (vector / np.linalg.norm(vector)).astype(float)
+                    found.setdefault(lang, []).append((grams, counts / np.linalg.norm(counts)))
+            for lang, parts in found.items():   # bundling is a sum, so equal n-grams are added first
+                grams, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+                vector = encoder.bundle(grams, np.bincount(place, np.concatenate([w for _, w in parts])))
+                sums[lang] = sums.get(lang, 0) + vector.astype(float)
         for lang, vector in sums.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(len(vector)), "value": vector})
 
