@@ -180,19 +180,24 @@ def approx_device_accounts(events: DataFrame) -> DataFrame:
         F.count_distinct("uid").cast("double").alias("accounts"))
 
 
+LOGIN_MILLIS = 5 * 60 * 1000   # how long before its coupon a login still counts
+
+
 def direct_coupons(startups: DataFrame, events: DataFrame) -> DataFrame:
     """Coupon events taken straight after login, with no browsing in between.
 
     Per device and account, in (ts, log_offset) order: a coupon is direct when
-    the account has started the app on that device before it and no other
-    action of that account on that device came between that start and the
+    the account has started the app on that device at most five minutes before
+    it, whatever topic that startup was routed to, and no other action of that account on that device came between that start and the
     coupon.  Window functions stream through each (device, account) history.
     """
     logins = startups.where(F.col("uid").isNotNull()).select(
         "mid", "uid", "ts", "log_offset", F.lit("startup").alias("kind"),
         F.lit(None).cast("string").alias("item_id"))
     actions = events.where(F.col("uid").isNotNull()).select(
-        "mid", "uid", "ts", "log_offset", F.coalesce("event_id", F.lit("")).alias("kind"), "item_id")
+        "mid", "uid", "ts", "log_offset",
+        F.when(F.col("log_type") == F.lit("startup"), F.lit("startup")).otherwise(F.coalesce("event_id", F.lit(""))).alias("kind"),
+        "item_id")
     history = logins.unionByName(actions)
     pos = F.struct("ts", "log_offset")
     upto = (Window.partitionBy("mid", "uid").orderBy("ts", "log_offset")
@@ -201,7 +206,7 @@ def direct_coupons(startups: DataFrame, events: DataFrame) -> DataFrame:
         "*",
         F.max(F.when(F.col("kind") == F.lit("startup"), pos)).over(upto).alias("last_login"),
         F.max(F.when(~F.col("kind").isin("startup", COUPON), pos)).over(upto).alias("last_browse"))
-    direct = (F.col("kind") == F.lit(COUPON)) & F.col("last_login").isNotNull() & (
+    direct = (F.col("kind") == F.lit(COUPON)) & (F.col("ts") - F.col("last_login.ts") <= LOGIN_MILLIS) & (
         F.col("last_browse").isNull() | (F.col("last_browse") < F.col("last_login")))
     return marked.where(direct).select("mid", "uid", "ts", "log_offset",
                                        F.col("kind").alias("event_id"), "item_id")

@@ -100,3 +100,15 @@ def test_daily_reports_read_their_dates_only(spark, base, capsys):
     activity_jobs.dau_total_job(spark, base).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan
+
+
+def test_coupons_follow_a_login_within_five_minutes(spark):
+    from shoplytics.operators.alerts import direct_coupons
+
+    minute = 60_000
+    startups = spark.createDataFrame([("d", "old", 0, 1), ("d", "new", 10 * minute, 2)], "mid string, uid string, ts long, log_offset long")
+    # The third account's startup was routed to the event topic by its channel.
+    events = spark.createDataFrame([("d", "promo", 10 * minute, 3, "startup", None), *(
+        ("d", uid, 12 * minute, 4 + i, "event", "coupon") for i, uid in enumerate(("old", "new", "promo", "never")))],
+        "mid string, uid string, ts long, log_offset long, log_type string, event_id string").withColumn("item_id", F.lit("1"))
+    assert {r["uid"] for r in direct_coupons(startups, events).collect()} == {"new", "promo"}
