@@ -164,7 +164,7 @@ def write_archives(pages: DataFrame, folder: str, default_time: str = DEFAULT_TI
 
 
 def capture_histories(archives: DataFrame) -> DataFrame:
-    """All captures of the archives ordered by URL key, time and page, numbered within each URL key's partition run."""
+    """All captures of the archives, ordered by URL key, time and page."""
     names = [f.split()[0] for f in CAPTURE.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
