@@ -7,7 +7,7 @@ under the same ``entry_id``; each counts once, at its earliest arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplytics.functions.clock import order_date, order_hour
 from shoplytics.functions.masking import mask_name, mask_phone
@@ -95,9 +95,15 @@ def keyless(images: DataFrame) -> DataFrame:
                       F.to_json("image").alias("value"), F.lit("no_key").alias("reason"))
 
 
-def _images(entries: DataFrame, table: str) -> DataFrame:
-    images = cdc_after_image(entries.where(F.col("table_name") == F.lit(table))).where(F.col("topic") == F.lit(table))
-    return images.withColumn("id", F.col("image")["id"])
+def table_images(entries: DataFrame, table: str) -> DataFrame:
+    """After-images of one table.
+
+    An entry id belongs to the copy that arrived first, whatever its table, so
+    the other table's entries take part in that choice, but without their rows.
+    """
+    own = F.col("table_name") == F.lit(table)
+    slim = routed_entries(entries).withColumn("after_rows", F.when(own, F.col("after_rows")))
+    return images_of(unique_entries(slim).where(own)).withColumn("id", F.col("image")["id"])
 
 
 def keyless_rows(entries: DataFrame) -> DataFrame:
@@ -114,11 +120,11 @@ def latest_by_id(images: DataFrame) -> DataFrame:
 
 
 def order_images(entries: DataFrame) -> DataFrame:
-    return latest_by_id(_images(entries, ORDER_TABLE))
+    return latest_by_id(table_images(entries, ORDER_TABLE))
 
 
 def line_images(entries: DataFrame) -> DataFrame:
-    return latest_by_id(_images(entries, LINE_TABLE))
+    return latest_by_id(table_images(entries, LINE_TABLE))
 
 
 def orders_from_images(images: DataFrame) -> DataFrame:
@@ -200,6 +206,26 @@ def order_current_state(changes: DataFrame) -> DataFrame:
         img["province_id"].alias("province_id"), F.col("last.entry_id").alias("last_entry_id"))
 
 
+def order_history(changes: DataFrame) -> DataFrame:
+    """Every version of each order with the time from which and until which it held.
+
+    An insert or update starts a version, and the order's next change ends it;
+    a delete only ends one.  The current version has no ``valid_to``.
+    """
+    order = Window.partitionBy("id").orderBy("executed_at", "entry_id", "pos")
+    starts = F.col("event_type") != F.lit("DELETE")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = changes.select("*", F.lead("executed_at").over(order).alias("valid_to"),
+                              F.count(F.when(starts, 1)).over(so_far).cast("int").alias("version")).where(starts)
+    img = F.col("image")
+    return versions.select(
+        "id", "version", F.col("executed_at").alias("valid_from"), "valid_to",
+        img["user_id"].alias("user_id"), img["order_status"].alias("order_status"),
+        decimal_number(img["total_amount"]).alias("total_amount"),
+        img["operate_time"].alias("operate_time"), img["tracking_no"].alias("tracking_no"),
+        img["province_id"].alias("province_id"), "entry_id")
+
+
 def hourly_order_counts(orders: DataFrame) -> DataFrame:
     """Orders and their value per creation date and hour (exact cents)."""
     return orders.groupBy("create_date", "create_hour").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators import cdc
+from shoplytics.session import run_dir
 from shoplytics.sources.tables import change_log
 
 
@@ -21,7 +22,10 @@ def cdc_after_image_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_orders_job(spark: SparkSession, base: str) -> DataFrame:
-    return cdc.parse_orders(change_log(spark, base))
+    """Typed orders; rows without an id go to a table of rejects."""
+    entries = change_log(spark, base)
+    cdc.keyless(cdc.table_images(entries, cdc.ORDER_TABLE)).write.parquet(f"{run_dir(spark, 'parse_orders')}/rejects")
+    return cdc.parse_orders(entries)
 
 
 def parse_order_details_job(spark: SparkSession, base: str) -> DataFrame:
@@ -36,13 +40,9 @@ def mask_phone_job(spark: SparkSession, base: str) -> DataFrame:
     return cdc.masked_phones(change_log(spark, base))
 
 
-def order_current_state_job(spark: SparkSession, base: str) -> DataFrame:
-    return cdc.order_current_state(cdc.order_changes(change_log(spark, base)))
-
-
 def hourly_order_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return cdc.hourly_order_counts(parse_orders_job(spark, base))
+    return cdc.hourly_order_counts(cdc.parse_orders(change_log(spark, base)))
 
 
 def approx_order_amount_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
-    return cdc.approx_order_amount_quantiles(parse_orders_job(spark, base))
+    return cdc.approx_order_amount_quantiles(cdc.parse_orders(change_log(spark, base)))
