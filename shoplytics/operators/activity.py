@@ -6,7 +6,7 @@ builds the serving rows; the other operators are the dashboard's reads of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplytics.functions.clock import day_before, utc_millis
 
@@ -136,7 +136,8 @@ def approx_dau_by_day(startups: DataFrame, rsd: float = 0.01) -> DataFrame:
 def device_retention(startups: DataFrame, days: int = 7) -> DataFrame:
     """How many of each day's new devices start the app again 1 to ``days`` days later.
 
-    One row per (first_date, day) for every date that has new devices: the new
+    One row per (first_date, day) for every date that has new devices, up to the
+    last day with logs: the new
     devices of ``first_date``, those active again ``day`` days later, and the
     rate.  Devices are keyed once per day before the join, so a busy device
     contributes one row per active day however many startups it has.
@@ -148,7 +149,8 @@ def device_retention(startups: DataFrame, days: int = 7) -> DataFrame:
     returns = (active.join(firsts, "mid").withColumn("day", offset)
                .where((F.col("day") >= 1) & (F.col("day") <= days))
                .groupBy("first_date", "day").agg(F.count(F.lit(1)).alias("returning")))
-    grid = cohorts.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    grid = cohorts.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(days)))) \
+        .where(F.date_add(F.col("first_date").cast("date"), F.col("day")) <= active.agg(F.max("log_date").cast("date")).scalar())
     out = grid.join(returns, ["first_date", "day"], "left")
     returning = F.coalesce(F.col("returning"), F.lit(0)).cast("long")
     return out.select("first_date", F.col("day").cast("int").alias("day"), "new_devices",
@@ -163,3 +165,28 @@ def dau_by_hour_map(dau: DataFrame, date: str) -> DataFrame:
     """
     pairs = dau_by_hour(dau, date).select(F.struct("log_hour", "dau").alias("p"))
     return pairs.agg(F.map_from_entries(F.collect_list("p")).alias("hours"))
+
+
+VISIT_GAP_MS = 1_800_000
+
+
+def device_visits(startups: DataFrame, events: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Each device's visits, parted by more than ``gap_ms`` without a log.
+
+    Logs of one gap-long slot always share a visit, so they are added up before
+    slots are put in order: a busy device costs one row per slot, not per log.
+    """
+    logs = startups.select("mid", "ts", "uid", "log_type", F.lit(None).cast("string").alias("event_id")) \
+        .unionByName(events.select("mid", "ts", "uid", "log_type", "event_id"))
+    tests = {"startups": F.col("log_type") == "startup", "item_clicks": F.col("event_id") == "clickItem",
+             "cart_adds": F.col("event_id") == "addCart", "coupons": F.col("event_id") == "coupon"}
+    slots = logs.groupBy("mid", F.floor(F.col("ts") / F.lit(gap_ms)).alias("slot")).agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("logs"),
+        F.collect_set("uid").alias("uids"), *[F.count_if(test).alias(name) for name, test in tests.items()])
+    order = Window.partitionBy("mid").orderBy("slot")
+    begins = F.coalesce(F.col("start_ts") - F.lag("end_ts").over(order) > gap_ms, F.lit(True))
+    numbered = slots.withColumn("begins", begins).withColumn("visit", F.count_if("begins").over(order))
+    return numbered.groupBy("mid", "visit").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("logs").alias("logs"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("uids")))).cast("long").alias("accounts"),
+        *[F.sum(name).alias(name) for name in tests]).drop("visit")

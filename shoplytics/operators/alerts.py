@@ -91,35 +91,60 @@ def device_window_activity(events: DataFrame, window_ms: int = WINDOW_MS,
     return _merge_panes(_expand(event_panes(events, slide_ms), window_ms, slide_ms))
 
 
+def _kept_panes(events: DataFrame, slide_ms: int) -> DataFrame:
+    """The pane table, written once with a reliable ``checkpoint()`` into the
+    shared folder instead of parsing and aggregating the logs for each reader."""
+    checkpoint_root(events.sparkSession)
+    return event_panes(events, slide_ms).checkpoint()
+
+
+def _qualifying(panes: DataFrame, window_ms: int, slide_ms: int, min_accounts: int) -> DataFrame:
+    """Windows that alert, with their accounts, found from narrow evidence."""
+    narrow = _expand(panes.select("mid", "pane", "p_uids", "p_clicked"), window_ms, slide_ms)
+    return (narrow.groupBy("mid", "window_end")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_uids")))).alias("uids"),
+                 F.bool_or("p_clicked").alias("clicked"))
+            .where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
+            .select("mid", "window_end", "uids"))
+
+
+def _latest_of_minute(windows: DataFrame) -> DataFrame:
+    """Of each device's windows in one clock minute, the latest."""
+    latest = F.max_by(F.struct("mid", "window_end", "uids"), "window_end").alias("w")
+    return with_alert_id(windows).groupBy("alert_id").agg(latest).select("w.*")
+
+
 def coupon_alerts(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                  min_accounts: int = MIN_ACCOUNTS, materialize: bool = True) -> DataFrame:
+                  min_accounts: int = MIN_ACCOUNTS, throttled: bool = False) -> DataFrame:
     """``coupon_alert_rule`` over ``device_window_activity``, computed in two steps.
 
     First only the narrow evidence (coupon accounts and the click flag) is
     expanded to find the qualifying windows; then just those windows are
     expanded back to their panes and joined to the full pane rows.  Event
-    lists are never copied into windows that cannot alert.  Both steps read
-    the pane table, so by default it is written once with a reliable
-    ``checkpoint()`` (into the shared checkpoint folder) instead of parsing
-    and aggregating the logs twice.
+    lists are never copied into windows that cannot alert.  With ``throttled``,
+    only the latest window of each device and clock minute gets its event list.
     """
-    panes = event_panes(events, slide_ms)
-    if materialize:
-        checkpoint_root(events.sparkSession)
-        panes = panes.checkpoint()
-    narrow = _expand(panes.select("mid", "pane", "p_uids", "p_clicked"), window_ms, slide_ms)
-    candidates = (narrow.groupBy("mid", "window_end")
-                  .agg(F.array_distinct(F.flatten(F.collect_list("p_uids"))).alias("uids"),
-                       F.bool_or("p_clicked").alias("clicked"))
-                  .where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
-                  .select("mid", "window_end"))
+    panes = _kept_panes(events, slide_ms)
+    windows = _qualifying(panes, window_ms, slide_ms, min_accounts)
+    if throttled:
+        windows = _latest_of_minute(windows)
     k = F.explode(F.sequence(F.lit(1), F.lit(window_ms // slide_ms)))
-    wanted = candidates.withColumn("k", k).withColumn(
+    wanted = windows.select("mid", "window_end", k.alias("k")).withColumn(
         "pane", (F.col("window_end") / F.lit(slide_ms)).cast("long") - F.col("k")).drop("k")
     evidence = wanted.join(panes, ["mid", "pane"], "inner")
     return _merge_panes(evidence).select("mid", "window_end", "uids", "item_ids", "events")
 
 
+def throttled_accounts(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                       min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Device, accounts and end (``ts``) of each throttled alert, without event lists."""
+    panes = (events.withColumn("pane", _pane("ts", slide_ms)).groupBy("mid", "pane")
+             .agg(F.collect_set(F.when(F.col("event_id") == F.lit(COUPON), F.col("uid"))).alias("p_uids"),
+                  F.coalesce(F.bool_or(F.col("event_id") == F.lit(CLICK)), F.lit(False)).alias("p_clicked")))
+    return _latest_of_minute(_qualifying(panes, window_ms, slide_ms, min_accounts)) \
+        .select("mid", "uids", F.col("window_end").alias("ts"))
+
+
 def coupon_alert_rule(activity: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Device-windows where at least ``min_accounts`` accounts took coupons and
     nothing was clicked.  A click by any account anywhere in the window vetoes."""

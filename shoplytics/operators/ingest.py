@@ -170,3 +170,23 @@ def messages_as_logs(messages: DataFrame) -> DataFrame:
     """Turn topic messages ``(log_offset, value, arrival_ts)`` into the raw log shape."""
     return messages.select("log_offset", F.col("value").alias("body"),
                            F.col("arrival_ts").alias("received_at"))
+
+
+def ingest_audit(raw: DataFrame, archive: DataFrame, topics: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per day, the logs received and those found in what the ingest job wrote.
+
+    ``missing`` is what neither topic nor the rejects hold; it is negative when
+    logs were written twice.
+    """
+    received = raw.select("log_offset", utc_date(epoch_millis("received_at")).alias("log_date")).distinct()
+
+    def written(rows: DataFrame, line: str, kind: Column) -> DataFrame:
+        return rows.select(utc_date(F.get_json_object(line, "$.ts").cast("long")).alias("log_date"), kind.alias("kind"))
+
+    unparsed = rejects.where(F.col("reason") == F.lit("unparseable")).join(received, "log_offset")
+    found = received.select("log_date", F.lit("received").alias("kind")) \
+        .unionByName(written(archive, "line", F.lit("archived"))).unionByName(written(topics, "value", F.col("topic"))) \
+        .unionByName(unparsed.select("log_date", F.lit("rejected").alias("kind")))
+    kinds = ["received", "archived", "startup", "event", "rejected"]
+    counts = found.groupBy("log_date").agg(*[F.count_if(F.col("kind") == F.lit(kind)).alias(kind) for kind in kinds])
+    return counts.withColumn("missing", F.expr("received - startup - event - rejected"))

@@ -196,11 +196,6 @@ def sale_search_response(spark: SparkSession, matches: DataFrame, page: int, siz
         F.transform("page", lambda p: p["name"]).alias("page"))
 
 
-def response_document(response: DataFrame) -> DataFrame:
-    """The search response row as one JSON document."""
-    return response.select(F.to_json(F.struct(*response.columns)).alias("doc"))
-
-
 def _products(skus: DataFrame) -> DataFrame:
     return skus.select(F.col("id").cast("string").alias("sku_id"), F.col("sku_name").alias("p_sku_name"),
                        "spu_id", "tm_id", "category1_id", "category2_id", "category3_id",
@@ -255,3 +250,40 @@ def sales_by_category(sales: DataFrame, skus: DataFrame) -> DataFrame:
         F.sum(qty).cast("long").alias("units"),
         F.coalesce(F.sum(line_amount("sku_price", qty)), F.lit(0)).cast("decimal(18,2)").alias("amount"),
     ).select("dt", "category1_id", "category1_name", "lines", "units", "amount")
+
+
+def bought_together(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per product, the ``k`` products that share the most orders with it.
+
+    Each pair is counted once, in id order, and mirrored after counting, which
+    halves the rows that the join of an order's products gives.
+    """
+    baskets = lines.where((F.col("order_id") != F.lit("")) & (F.col("sku_id") != F.lit(""))) \
+        .select("order_id", "sku_id").distinct()
+    others = baskets.select("order_id", F.col("sku_id").alias("partner_id"))
+    pairs = (baskets.join(others, "order_id").where(F.col("sku_id") < F.col("partner_id"))
+             .groupBy("sku_id", "partner_id").agg(F.count(F.lit(1)).alias("orders")))
+    both = pairs.unionByName(pairs.select(F.col("partner_id").alias("sku_id"), F.col("sku_id").alias("partner_id"), "orders"))
+    order = Window.partitionBy("sku_id").orderBy(F.desc("orders"), "partner_id")
+    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(k))
+            .select("sku_id", "rank", "partner_id", "orders"))
+
+
+def coupon_purchases(sales: DataFrame, events: DataFrame) -> DataFrame:
+    """Each sale line with the latest coupon its buyer took for the product before ordering.
+
+    Lines and coupons of one buyer and product are read in time order, so a
+    line looks back at one coupon instead of being joined to all of them.
+    """
+    created = F.when(F.col("create_time").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"),
+                     F.unix_millis(F.concat("create_time", F.lit("Z")).try_cast("timestamp")))
+    columns = ["order_detail_id", "order_id", "user_id", "sku_id", "create_time", "sku_price", "sku_num"]
+    lines = sales.select(*columns, created.alias("at"), F.lit(None).cast("struct<ts:bigint,log_offset:bigint>").alias("coupon"))
+    coupons = events.where((F.col("event_id") == F.lit("coupon")) & F.col("uid").isNotNull() & F.col("item_id").isNotNull()) \
+        .select(F.col("uid").alias("user_id"), F.col("item_id").alias("sku_id"), F.col("ts").alias("at"),
+                F.struct("ts", "log_offset").alias("coupon"))
+    upto = Window.partitionBy("user_id", "sku_id").orderBy("at", F.col("coupon").asc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = lines.withColumn("is_line", F.lit(True)).unionByName(coupons, allowMissingColumns=True) \
+        .withColumn("last", F.last("coupon", ignorenulls=True).over(upto))
+    return seen.where("is_line").select(*columns, F.col("last.log_offset").alias("coupon_offset"), F.col("last.ts").alias("coupon_ts"))

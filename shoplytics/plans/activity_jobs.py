@@ -74,3 +74,8 @@ def approx_dau_by_day_job(spark: SparkSession, base: str) -> DataFrame:
 
 def device_retention_job(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
     return activity.device_retention(startup_rows(spark, base, dedupe=False), days)
+
+
+def device_visits_job(spark: SparkSession, base: str) -> DataFrame:
+    logs = app_logs(spark, base)
+    return activity.device_visits(ingest.parse_startup_logs(logs), ingest.parse_event_logs(logs))

@@ -28,7 +28,7 @@ def coupon_alert_rule_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_throttle_job(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.alert_throttle(coupon_alert_rule_job(spark, base))
+    return alerts.alert_throttle(alerts.coupon_alerts(event_rows(spark, base), throttled=True))
 
 
 def alert_documents_job(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +36,7 @@ def alert_documents_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alerted_accounts_job(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.alerted_accounts(alert_throttle_job(spark, base))
+    return alerts.alerted_accounts(alerts.throttled_accounts(event_rows(spark, base)))
 
 
 def top_coupon_items_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the change-capture and sales jobs."""
 
+from shoplytics.plans.log_sql import _EVENTS
+
 
 def _member(name: str, row: str = "row") -> str:
     """The value of column ``name`` in a list of (name, value) pairs."""
@@ -95,8 +97,8 @@ SELECT create_date, quantile_disc(total_amount, 0.5) AS p50, quantile_disc(total
 FROM orders WHERE total_amount IS NOT NULL GROUP BY create_date
 """
 
-ORDER_CURRENT_STATE_SQL = f"""
-WITH e AS (
+_CHANGES = f"""
+e AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY arrival_ts) AS rn FROM change_log
     WHERE schema_name = 'shop' AND table_name = 'order_info'
@@ -106,18 +108,40 @@ c AS (
          unnest(CASE WHEN event_type = 'DELETE' THEN before_rows ELSE after_rows END) AS row,
          unnest(range(len(CASE WHEN event_type = 'DELETE' THEN before_rows ELSE after_rows END))) AS pos
   FROM e),
-k AS (SELECT *, {_member('id')} AS id FROM c),
+k AS (SELECT *, {_member('id')} AS id FROM c)
+"""
+
+_ORDER_MEMBERS = f"""{_member('user_id')} AS user_id, {_member('order_status')} AS order_status,
+       TRY_CAST({_member('total_amount')} AS DOUBLE) AS total_amount,
+       {_member('operate_time')} AS operate_time, {_member('tracking_no')} AS tracking_no,
+       {_member('province_id')} AS province_id"""
+
+ORDER_CURRENT_STATE_SQL = "WITH " + _CHANGES + f""",
 last AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY executed_at DESC, entry_id DESC, pos DESC) AS rn
     FROM k WHERE id IS NOT NULL AND id <> '') WHERE rn = 1)
-SELECT id, {_member('user_id')} AS user_id, {_member('order_status')} AS order_status,
-       TRY_CAST({_member('total_amount')} AS DOUBLE) AS total_amount,
-       {_member('operate_time')} AS operate_time, {_member('tracking_no')} AS tracking_no,
-       {_member('province_id')} AS province_id, entry_id AS last_entry_id
+SELECT id, {_ORDER_MEMBERS}, entry_id AS last_entry_id
 FROM last WHERE event_type <> 'DELETE'
 """
 
+ORDER_HISTORY_SQL = "WITH " + _CHANGES + f""",
+ended AS (
+  SELECT *, lead(executed_at) OVER (PARTITION BY id ORDER BY executed_at, entry_id, pos) AS valid_to
+  FROM k WHERE id IS NOT NULL AND id <> '')
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY executed_at, entry_id, pos) AS INTEGER) AS version,
+       executed_at AS valid_from, valid_to, {_ORDER_MEMBERS}, entry_id
+FROM ended WHERE event_type <> 'DELETE'
+"""
+
+BOUGHT_TOGETHER_SQL = "WITH " + _ROUTED + _LINES + """,
+b AS (SELECT DISTINCT order_id, sku_id FROM lines WHERE order_id <> '' AND sku_id <> ''),
+p AS (SELECT x.sku_id, y.sku_id AS partner_id, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.sku_id <> y.sku_id GROUP BY 1, 2)
+SELECT sku_id, CAST(row_number() OVER w AS INTEGER) AS rank, partner_id, orders FROM p
+WINDOW w AS (PARTITION BY sku_id ORDER BY orders DESC, partner_id) QUALIFY row_number() OVER w <= 10
+"""
+
 _JOINED = _ORDERS + _LINES + """,
 joined AS (
   SELECT l.id AS order_detail_id, l.order_id, o.order_status, o.create_time, o.user_id, l.sku_id,
@@ -239,3 +263,13 @@ SELECT q.dt, p.category1_id, max(p.category1_name) AS category1_name, count(*) A
        CAST(sum(q.qty) AS BIGINT) AS units, CAST(coalesce(sum(q.amount), 0) AS DECIMAL(18,2)) AS amount
 FROM q JOIN products p ON q.sku_id = p.sku_id GROUP BY q.dt, p.category1_id
 """
+
+COUPON_PURCHASES_SQL = "WITH " + _ENRICHED + "," + _EVENTS + """,
+fits AS (
+  SELECT s.order_detail_id, max((e.ts, e.log_offset)) AS best
+  FROM enriched s JOIN events e ON e.uid = s.user_id AND e.item_id = s.sku_id AND e.event_id = 'coupon'
+   AND e.ts <= epoch_ms(try_strptime(s.create_time, '%Y-%m-%d %H:%M:%S')) GROUP BY 1)
+SELECT order_detail_id, order_id, user_id, sku_id, create_time, sku_price, sku_num,
+       best[2] AS coupon_offset, best[1] AS coupon_ts
+FROM enriched LEFT JOIN fits USING (order_detail_id)
+"""

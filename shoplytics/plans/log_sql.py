@@ -208,4 +208,24 @@ SELECT c.first_date, CAST(d.day AS INTEGER) AS day, c.new_devices,
        coalesce(r.returning, 0) AS returning, coalesce(r.returning, 0) / c.new_devices AS rate
 FROM cohorts c CROSS JOIN range(1, 8) d(day)
 LEFT JOIN returns r ON r.first_date = c.first_date AND r.day = d.day
+WHERE CAST(c.first_date AS DATE) + CAST(d.day AS INTEGER) <= (SELECT max(CAST(log_date AS DATE)) FROM active)
+"""
+
+DEVICE_VISITS_SQL = "WITH " + _STARTUPS + _EVENTS.removeprefix(_LOG_ENV) + """,
+rows AS (SELECT log_offset, mid, ts, uid, log_type, NULL AS event_id FROM startups
+         UNION ALL SELECT log_offset, mid, ts, uid, log_type, event_id FROM events),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts, log_offset) > 1800000, true) AS begins FROM rows),
+numbered AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY mid ORDER BY ts, log_offset) AS visit FROM marked)
+SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS logs, count(DISTINCT uid) AS accounts,
+       count(*) FILTER (log_type = 'startup') AS startups, count(*) FILTER (event_id = 'clickItem') AS item_clicks,
+       count(*) FILTER (event_id = 'addCart') AS cart_adds, count(*) FILTER (event_id = 'coupon') AS coupons
+FROM numbered GROUP BY mid, visit
+"""
+
+INGEST_AUDIT_SQL = "WITH " + _LOG_ENV + """
+SELECT strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS log_date, count(*) AS received,
+       count(*) FILTER (is_object) AS archived, count(*) FILTER (is_object AND topic = 'startup') AS startup,
+       count(*) FILTER (is_object AND topic = 'event') AS event, count(*) FILTER (NOT is_object) AS rejected,
+       CAST(0 AS BIGINT) AS missing
+FROM env GROUP BY 1
 """

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import cdc, sales
+from shoplytics.operators import cdc, ingest, sales
 from shoplytics.plans.params import (
     AGE_AS_OF, PROVINCE_BAND_WIDTH, REPORT_DATE, SEARCH_KEYWORD, SEARCH_PAGE, SEARCH_PAGE_SIZE,
 )
-from shoplytics.sources.tables import base_province, change_log, sku_info, user_dimension_scan
+from shoplytics.session import run_dir
+from shoplytics.sources.tables import app_logs, base_province, change_log, sku_info, user_dimension_scan
 
 
 def _orders_and_lines(spark: SparkSession, base: str):
@@ -61,7 +62,11 @@ def sales_by_age_band_job(spark: SparkSession, base: str) -> DataFrame:
 
 def sale_search_response_job(spark: SparkSession, base: str, page: int = SEARCH_PAGE,
                              size: int = SEARCH_PAGE_SIZE) -> DataFrame:
-    return sales.sale_search_response(spark, sale_search_job(spark, base), page, size)
+    """The response as one row, which is also written as one JSON document."""
+    response = sales.sale_search_response(spark, sale_search_job(spark, base), page, size)
+    folder = f"{run_dir(spark, 'sale_search_response')}/document"
+    response.write.option("ignoreNullFields", "false").json(folder)
+    return spark.read.schema(response.schema).json(folder)
 
 
 def user_sku_daily_summary_job(spark: SparkSession, base: str) -> DataFrame:
@@ -74,3 +79,11 @@ def sales_by_province_job(spark: SparkSession, base: str, band_width: int = PROV
 
 def sales_by_category_job(spark: SparkSession, base: str) -> DataFrame:
     return sales.sales_by_category(enrich_with_user_job(spark, base), sku_info(spark, base))
+
+
+def bought_together_job(spark: SparkSession, base: str) -> DataFrame:
+    return sales.bought_together(cdc.parse_order_details(change_log(spark, base)))
+
+
+def coupon_purchases_job(spark: SparkSession, base: str) -> DataFrame:
+    return sales.coupon_purchases(enrich_with_user_job(spark, base), ingest.parse_event_logs(app_logs(spark, base)))

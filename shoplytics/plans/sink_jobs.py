@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplytics.operators import activity, alerts, cdc, ingest, sales
 from shoplytics.plans.params import AGE_AS_OF, BATCH_HOURS, REPORT_DATE
 from shoplytics.session import run_dir
-from shoplytics.sinks.store import BATCH, AppendTable, DauTable, read_batches, write_batches
+from shoplytics.sinks.store import BATCH, AppendTable, DauTable, KeyedTable, read_batches, write_batches
 from shoplytics.sources.tables import app_logs, change_log, user_dimension_scan
 from shoplytics.streaming.alerts import ALERT_SCHEMA, alert_store
 from shoplytics.streaming.cdc import SALE_SCHEMA
@@ -123,3 +123,37 @@ def append_sink_job(spark: SparkSession, base: str, as_of: str = AGE_AS_OF) -> D
     return table.read(spark)
 
 
+
+
+ORDER_CHANGE_SCHEMA = ("id string, event_type string, executed_at timestamp, entry_id bigint, pos int, "
+                       "image map<string,string>")
+
+
+def _order_changes(spark: SparkSession, base: str, root: str) -> DataFrame:
+    changes = cdc.order_changes(change_log(spark, base)).select(
+        "id", "event_type", "executed_at", "entry_id", "pos", "image")
+    return _stage(spark, changes.withColumn(BATCH, batch_of(F.unix_millis("executed_at"))), f"{root}/changes", ORDER_CHANGE_SCHEMA)
+
+
+def order_current_state_job(spark: SparkSession, base: str) -> DataFrame:
+    """Merge order changes in batches into a table keyed by order, replay one, read the orders that exist.
+
+    A deleted order stays in the table as its delete, so an older batch that is
+    written again cannot bring it back.
+    """
+    root = run_dir(spark, "order_current_state")
+    staged = _order_changes(spark, base, root)
+    table = KeyedTable(f"{root}/orders", ORDER_CHANGE_SCHEMA, "id", ("executed_at", "entry_id", "pos"))
+    table.upsert_batches(staged)
+    replay = _third_batch(staged)
+    table.upsert(staged.where(F.col(BATCH) == F.lit(replay)).drop(BATCH), replay)
+    return cdc.order_current_state(table.read(spark))
+
+
+def order_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write every version of each order to a history table; a second run of the write replaces the first."""
+    root = run_dir(spark, "order_history")
+    history = cdc.order_history(_order_changes(spark, base, root).drop(BATCH))
+    for _ in range(2):
+        history.write.mode("overwrite").parquet(f"{root}/history")
+    return spark.read.parquet(f"{root}/history")

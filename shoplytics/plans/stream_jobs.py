@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplytics.operators.ingest import ingest_audit
 from shoplytics.plans.params import AGE_AS_OF
 from shoplytics.session import run_dir
 from shoplytics.sinks.store import AppendTable, DauTable, KeyedTable
 from shoplytics.sinks.topics import TopicSink
-from shoplytics.sources.tables import user_dimension_scan
+from shoplytics.sources.tables import app_logs, user_dimension_scan
 from shoplytics.streaming import cdc as cdc_stream
 from shoplytics.streaming.dau import start_dau, start_rejects
 from shoplytics.streaming.log_ingest import REJECTS_SCHEMA, IngestOutputs, start_log_ingest
@@ -115,3 +116,15 @@ def sale_detail_stream_job(spark: SparkSession, base: str, as_of: str = AGE_AS_O
     _run(lambda: cdc_stream.start_sale_join(spark, rows.path, lambda: user_dimension_scan(spark, base), as_of,
                                             table, f"{root}/checkpoint", trigger=ONCE))
     return table.read(spark)
+
+
+def ingest_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the ingest job and account for every log; ``RuntimeError`` when some are lost or doubled."""
+    outputs = _ingest(spark, base, "ingest_audit")
+    audit = ingest_audit(app_logs(spark, base), outputs.archive(spark), outputs.topics.read(spark), outputs.rejects.read(spark))
+    audit.write.parquet(f"{outputs.root}/audit")
+    audit = spark.read.parquet(f"{outputs.root}/audit")
+    broken = audit.where("missing <> 0 or archived <> startup + event").orderBy("log_date").first()
+    if broken:
+        raise RuntimeError(f"ingest lost or doubled logs: {broken.asDict()}")
+    return audit

@@ -37,7 +37,11 @@ CASES = [
     (cj.parse_order_details_job, C.PARSE_ORDER_DETAILS_SQL),
     (cj.mask_name_job, C.MASK_NAME_SQL),
     (cj.mask_phone_job, C.MASK_PHONE_SQL),
-    (cj.order_current_state_job, C.ORDER_CURRENT_STATE_SQL),
+    (snk.order_current_state_job, C.ORDER_CURRENT_STATE_SQL),
+    (snk.order_history_job, C.ORDER_HISTORY_SQL),
+    (sj.bought_together_job, C.BOUGHT_TOGETHER_SQL),
+    (sj.coupon_purchases_job, C.COUPON_PURCHASES_SQL),
+    (act.device_visits_job, L.DEVICE_VISITS_SQL),
     (cj.hourly_order_counts_job, C.HOURLY_ORDER_COUNTS_SQL),
     (sj.order_line_interval_join_job, C.ORDER_LINE_INTERVAL_JOIN_SQL),
     (sj.order_line_full_join_job, C.ORDER_LINE_FULL_JOIN_SQL),
@@ -58,6 +62,7 @@ CASES = [
     (snk.dau_table_sink_job, L.FIRST_STARTUP_SQL),
     (snk.keyed_upsert_sink_job, L.ALERT_THROTTLE_SQL),
     (snk.append_sink_job, C.ENRICH_WITH_USER_SQL),
+    (st.ingest_audit_job, L.INGEST_AUDIT_SQL),
     (st.dau_stream_job, L.FIRST_STARTUP_SQL),
     (st.sale_detail_stream_job, C.ENRICH_WITH_USER_SQL),
 ]
