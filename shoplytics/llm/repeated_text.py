@@ -171,7 +171,7 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     runs = stored(keep_keys(runs, shared, "anchor"), "shared-runs")
     kinds = runs.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("head"))
     per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    judged = stored(runs.join(kinds, ["anchor", "whole"]).join(per_anchor, "anchor")
+    judged = stored(runs.join(kinds.join(per_anchor, "anchor"), ["anchor", "whole"])
                     .withColumn("open", (F.col("kinds") > 1) & (F.struct("doc_id", "first") == F.col("head"))), "judged")
     settled = judged.where("copies > 1").select("doc_id", "first", "last")
 
