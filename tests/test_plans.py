@@ -7,7 +7,7 @@ from shoplytics.plans import activity_jobs, alert_jobs, cdc_jobs, ingest_jobs, s
 BATCH_JOBS = [
     ingest_jobs.parse_event_logs_job, ingest_jobs.stamp_receive_time_job, activity_jobs.first_startup_job,
     activity_jobs.dau_hourly_dense_job, alert_jobs.device_window_activity_job, alert_jobs.alert_throttle_job,
-    alert_jobs.top_coupon_items_job, cdc_jobs.parse_orders_job, cdc_jobs.order_current_state_job,
+    alert_jobs.top_coupon_items_job, cdc_jobs.parse_orders_job, sink_jobs.order_current_state_job,
     sales_jobs.enrich_with_user_job, sales_jobs.sale_search_response_job, sales_jobs.user_sku_daily_summary_job,
     sales_jobs.sales_by_province_job,
 ]
