@@ -1,13 +1,13 @@
 """Remove repeated and nearly repeated lines by a deletion-neighbourhood join.
 
-A line is a sequence of parts: its sentences, or its words when it has fewer than
-``FEW_SENTENCES`` sentences.  The edit bound is one changed part.  Every line
+A line is a sequence of parts: its sentences, its words when it has fewer than
+``FEW_SENTENCES`` sentences, or its characters when it has fewer than ``FEW_WORDS`` words.  The edit bound is one changed part.  Every line
 emits, for each of its parts, the hash of the line without that part; two lines
 that differ in one part share such a variant.  Of the lines that share one, the
 earliest (by document, then line) is kept; another is removed when the changed
 part differs from the earliest line's by at most ``max_edits`` characters.
 
-Lines of fewer than ``min_words`` words always stay.  A document that loses all its
+Lines of fewer than ``min_chars`` characters go only when an earlier line equals them; blank ones stay.  A document that loses all its
 lines that way goes; an empty one stays.  A null text stays null.  Other columns are kept.
 """
 
@@ -18,21 +18,22 @@ from pyspark.sql import Column, DataFrame, functions as F
 from shoplytics.llm.keys import keep_keys
 from shoplytics.session import run_dir
 
-MIN_WORDS = 8
+MIN_CHARS = 15   # eight words of one letter and their blanks
 MAX_EDITS = 3
 FEW_SENTENCES = 4
+FEW_WORDS = 8
 
 
 def line_parts(line: Column) -> Column:
     sentences = F.split(line, r"(?<=[.!?]) ")
-    return F.when(F.size(sentences) >= FEW_SENTENCES, sentences).otherwise(F.split(line, " "))
+    words = F.split(line, " ")
+    return F.when(F.size(sentences) >= FEW_SENTENCES, sentences).when(F.size(words) >= FEW_WORDS, words).otherwise(F.split(line, ""))
 
 
-def long_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``line`` number and ``parts`` of every line that may be removed."""
+def text_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` number, ``content`` and its hash ``whole`` of every line that is not blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return lines.where(F.size(F.split("content", " ")) >= min_words) \
-        .select("doc_id", "line", F.xxhash64("content").alias("whole"), line_parts(F.col("content")).alias("parts"))
+    return lines.where(F.trim("content") != "").withColumn("whole", F.xxhash64("content"))
 
 
 def deletion_variants(lines: DataFrame) -> DataFrame:
@@ -49,16 +50,16 @@ def deletion_variants(lines: DataFrame) -> DataFrame:
         .select("doc_id", "line", "mark", F.xxhash64("n", "place", F.col("sum") - F.col("part.hashes")).alias("variant"), F.col("part.parts").alias("part"))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
     """``doc_id`` and ``line`` of every line that repeats an earlier one within the bound."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "line-dedup")
-    lines = long_lines(docs, min_words)
+    lines = text_lines(docs)
     place = F.struct("doc_id", "line")
     firsts = lines.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = lines.select("doc_id", "line", "whole").join(firsts, "whole").where(place != F.col("first")).select("doc_id", "line")
 
     # Variants of different lines only: few are shared, and only those carry text to the next shuffle.
-    variants = deletion_variants(lines)
+    variants = deletion_variants(lines.where(F.length("content") >= min_chars).withColumn("parts", line_parts(F.col("content"))))
     variants.groupBy("variant").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high") \
         .select("variant").write.parquet(f"{folder}/shared")
     keep_keys(variants, spark.read.parquet(f"{folder}/shared"), "variant").write.parquet(f"{folder}/near")
@@ -70,10 +71,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: int =
     return copies.unionByName(close)
 
 
-def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and their number in ``n_removed``."""
     spark, table = docs.sparkSession, f"{run_dir(docs.sparkSession, 'line-dedup')}/removed"
-    repeated_lines(docs, min_words, max_edits).groupBy("doc_id").agg(F.collect_set("line").alias("removed")).write.parquet(table)
+    repeated_lines(docs, min_chars, max_edits).groupBy("doc_id").agg(F.collect_set("line").alias("removed")).write.parquet(table)
     removed, docs = spark.read.parquet(table), docs.drop("n_removed", "removed")
     ids, names = removed.select("doc_id"), docs.columns
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))

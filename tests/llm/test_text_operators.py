@@ -129,8 +129,10 @@ def test_repeated_lines_go_and_others_stay(spark, nothing):
     line = "this is the first line of all that may be repeated here"
     rows = [(1, f"{line}\nshort one"), (2, f"unlike\n{line}"), (3, line.replace("first", "fist")), (4, None), (5, ""), (6, "short one"), (7, line.replace("first", "hundredth"))]
     got = {r["doc_id"]: r["text"] for r in dedup_lines(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, line string")).collect()}
-    assert got == {1: f"{line}\nshort one", 2: "unlike", 4: None, 5: "", 6: "short one", 7: rows[6][1]}
+    assert got == {1: f"{line}\nshort one", 2: "unlike", 4: None, 5: "", 7: rows[6][1]}
     assert dedup_lines(nothing).count() == 0
+    short = spark.createDataFrame([(1, "短い行\n\nok\n短い行\n\nok")], "doc_id long, text string")
+    assert dedup_lines(short).first()["text"] == "短い行\n\nok\n"
 
 
 def test_language_and_quality_of_held_out_texts(spark, nothing):
