@@ -1,14 +1,18 @@
-"""Remove repeated and nearly repeated lines by a deletion-neighbourhood join.
+"""Remove repeated and nearly repeated lines.
 
-A line is a sequence of parts: its sentences, its words when it has fewer than
-``FEW_SENTENCES`` sentences, or its characters when it has fewer than ``FEW_WORDS`` words.  The edit bound is one changed part.  Every line
-emits, for each of its parts, the hash of the line without that part; two lines
-that differ in one part share such a variant.  Of the lines that share one, the
-earliest (by document, then line) is kept; another is removed when the changed
-part differs from the earliest line's by at most ``max_edits`` characters.
+Every line that is not blank goes when an earlier one (by document, then line) equals
+it.  A line of at least ``min_chars`` characters also goes when at most ``MAX_EDITS``
+inserted, deleted or changed characters turn it into an earlier one of that length.
 
-Lines of fewer than ``min_chars`` characters go only when an earlier line equals them; blank ones stay.  A document that loses all its
-lines that way goes; an empty one stays.  A null text stays null.  Other columns are kept.
+Such lines are found without comparing all pairs:
+
+1. Two quarters from each end of a line are hashed.  Three edits leave one of the
+   four whole, and those before it, or behind it at the right end, move it by one place
+   at most; so the inner quarters are hashed at two places.
+2. The lines that share a hash are a family, and each is compared with its earliest.
+
+A document that loses all its lines that way goes; an empty one stays.  A null text
+stays null.  Other columns are kept.
 """
 
 from __future__ import annotations
@@ -19,15 +23,8 @@ from shoplytics.llm.keys import keep_keys
 from shoplytics.session import run_dir
 
 MIN_CHARS = 15   # eight words of one letter and their blanks
-MAX_EDITS = 3
-FEW_SENTENCES = 4
-FEW_WORDS = 8
-
-
-def line_parts(line: Column) -> Column:
-    sentences = F.split(line, r"(?<=[.!?]) ")
-    words = F.split(line, " ")
-    return F.when(F.size(sentences) >= FEW_SENTENCES, sentences).when(F.size(words) >= FEW_WORDS, words).otherwise(F.split(line, ""))
+MAX_EDITS = 3    # the four quarters and their places follow from it
+PLACE = ["doc_id", "line"]
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -36,45 +33,59 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("content") != "").withColumn("whole", F.xxhash64("content"))
 
 
-def deletion_variants(lines: DataFrame) -> DataFrame:
-    """One row per line and part: the hash of the rest of the line, and the part left out.
+def quarter_length(length: Column) -> Column:
+    """Characters in a quarter, rounded down to three binary digits so that lines of similar length agree."""
+    quarter = F.floor((length - 2) / 4).cast("int")
+    unit = F.pow(F.lit(2), F.greatest(F.length(F.bin(quarter)) - 3, F.lit(0))).cast("int")
+    return quarter - quarter % unit
+
 
-    ``mark`` tells different lines apart.
+def quarter_hashes(lines: DataFrame) -> DataFrame:
+    """``lines`` once for each hash (``quarter``) of a part that three edits may leave whole.
 
-    The rest is hashed as the sum of its parts' hashes, each with its place, so a
-    line of n parts costs n steps and not n squared.
+    A line also takes the quarters of lines three characters shorter.
     """
-    hashed = lines.withColumn("hashes", F.transform("parts", lambda part, i: F.shiftright(F.xxhash64(part, i), 20)))
-    summed = hashed.withColumn("sum", F.aggregate("hashes", F.lit(0).cast("long"), lambda a, b: a + b))
-    return summed.select("doc_id", "line", F.hash("whole").alias("mark"), F.size("parts").alias("n"), "sum", F.posexplode(F.arrays_zip("parts", "hashes")).alias("place", "part")) \
-        .select("doc_id", "line", "mark", F.xxhash64("n", "place", F.col("sum") - F.col("part.hashes")).alias("variant"), F.col("part.parts").alias("part"))
+    content, length = F.col("content"), F.length("content")
 
+    def parts(size: Column) -> Column:
+        starts = [(0, F.lit(1)), (1, size + 1), (1, size + 2), (2, length - 2 * size), (2, length - 2 * size + 1), (3, length - size + 1)]
+        return F.array(*(F.xxhash64(F.lit(side), size, F.substring(content, start, size)) for side, start in starts))
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``doc_id`` and ``line`` of every line that repeats an earlier one within the bound."""
+    sizes = F.array_distinct(F.array(quarter_length(length), quarter_length(length - MAX_EDITS)))
+    return lines.withColumn("size", F.explode(sizes)).withColumn("quarter", F.explode(parts(F.col("size")))).drop("size")
+
+
+def is_close(one: Column, other: Column) -> Column:
+    return (F.abs(F.length(one) - F.length(other)) <= MAX_EDITS) & (F.levenshtein(one, other, MAX_EDITS) >= 0)
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``doc_id`` and ``line`` of every line that repeats an earlier one, exactly or nearly."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "line-dedup")
-    lines = text_lines(docs)
-    place = F.struct("doc_id", "line")
-    firsts = lines.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = lines.select("doc_id", "line", "whole").join(firsts, "whole").where(place != F.col("first")).select("doc_id", "line")
-
-    # Variants of different lines only: few are shared, and only those carry text to the next shuffle.
-    variants = deletion_variants(lines.where(F.length("content") >= min_chars).withColumn("parts", line_parts(F.col("content"))))
-    variants.groupBy("variant").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high") \
-        .select("variant").write.parquet(f"{folder}/shared")
-    keep_keys(variants, spark.read.parquet(f"{folder}/shared"), "variant").write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
-    earliest = near.groupBy("variant").agg(F.min(F.struct("doc_id", "line", "part")).alias("first"))
-    close = near.join(earliest, "variant") \
-        .where((place != F.struct("first.doc_id", "first.line"))
-               & (F.levenshtein("part", F.col("first.part"), max_edits) >= 0)).select("doc_id", "line")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    lines, place = text_lines(docs), F.struct(*PLACE)
+    firsts = stored(lines.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "firsts")
+    copies = stored(lines.select(*PLACE, "whole").join(firsts, "whole").where(place != F.col("first")).select(*PLACE), "copies")
+
+    # Few quarters are shared by different lines, and only those carry text to the next shuffle.
+    quarters = quarter_hashes(lines.where(F.length("content") >= min_chars))
+    shared = stored(quarters.groupBy("quarter").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
+                    .where("low < high").select("quarter"), "shared")
+    near = stored(keep_keys(quarters, shared, "quarter").drop("whole").join(copies, PLACE, "left_anti"), "near")
+    earliest = near.groupBy("quarter").agg(F.min(F.struct(*PLACE, "content")).alias("first"))
+    close = near.join(earliest, "quarter") \
+        .where((place != F.struct("first.doc_id", "first.line")) & is_close(F.col("content"), F.col("first.content"))).select(*PLACE)
     return copies.unionByName(close)
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and their number in ``n_removed``."""
     spark, table = docs.sparkSession, f"{run_dir(docs.sparkSession, 'line-dedup')}/removed"
-    repeated_lines(docs, min_chars, max_edits).groupBy("doc_id").agg(F.collect_set("line").alias("removed")).write.parquet(table)
+    repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line").alias("removed")).write.parquet(table)
     removed, docs = spark.read.parquet(table), docs.drop("n_removed", "removed")
     ids, names = removed.select("doc_id"), docs.columns
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))

@@ -135,6 +135,15 @@ def test_repeated_lines_go_and_others_stay(spark, nothing):
     assert dedup_lines(short).first()["text"] == "短い行\n\nok\n"
 
 
+def test_lines_with_edits_in_any_place_go(spark):
+    """Made-up typos: a word left out, a blank left out, letters changed in two words, and text without blanks."""
+    lines = ["The old bridge of our town was built from grey stone", "他们昨天在城里的新图书馆读了一整天的书"]
+    near = ["The old bridge our town was built from grey stone", "The old bridge of ourtown was built from grey stone",
+            "The odd bridge of our town was built from gray stone", "他们昨天在城的新图书馆读了一整天书"]
+    got = dedup_lines(spark.createDataFrame([(1, "\n".join(lines + near))], "doc_id long, text string")).first()
+    assert (got["text"], got["n_removed"]) == ("\n".join(lines), len(near))
+
+
 def test_language_and_quality_of_held_out_texts(spark, nothing):
     rng = random.Random(5)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
