@@ -4,12 +4,16 @@ Every line that is not blank goes when an earlier one (by document, then line) e
 it.  A line of at least ``min_chars`` characters also goes when at most ``MAX_EDITS``
 inserted, deleted or changed characters turn it into an earlier one of that length.
 
-Such lines are found without comparing all pairs:
+Such lines are found without comparing all pairs, and none is missed:
 
 1. Two quarters from each end of a line are hashed.  Three edits leave one of the
    four whole, and those before it, or behind it at the right end, move it by one place
    at most; so the inner quarters are hashed at two places.
 2. The lines that share a hash are a family, and each is compared with its earliest.
+3. Two others of a family are compared when they share one of their first letter pairs,
+   those that the earliest line lacks coming first.  Three edits change at most six
+   pairs, so of seven one is shared.  Lines from one template thus meet by what was
+   filled in.
 
 A document that loses all its lines that way goes; an empty one stays.  A null text
 stays null.  Other columns are kept.
@@ -55,6 +59,19 @@ def quarter_hashes(lines: DataFrame) -> DataFrame:
     return lines.withColumn("size", F.explode(sizes)).withColumn("quarter", F.explode(parts(F.col("size")))).drop("size")
 
 
+def letter_pairs(content: Column) -> Column:
+    """Hashes of the distinct pairs of neighbouring characters."""
+    letters = F.split(content, "")
+    return F.array_distinct(F.zip_with(letters, F.slice(letters, 2, F.length(content)), lambda a, b: F.hash(a, b)))
+
+
+def first_pairs(content: Column, earliest: Column) -> Column:
+    """One letter pair more than the edits can change, those that ``earliest`` lacks first."""
+    own, known = letter_pairs(content), letter_pairs(earliest)
+    ordered = F.concat(F.array_sort(F.array_except(own, known)), F.array_sort(F.array_intersect(own, known)))
+    return F.slice(ordered, 1, 2 * MAX_EDITS + 1)
+
+
 def is_close(one: Column, other: Column) -> Column:
     return (F.abs(F.length(one) - F.length(other)) <= MAX_EDITS) & (F.levenshtein(one, other, MAX_EDITS) >= 0)
 
@@ -76,10 +93,18 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     shared = stored(quarters.groupBy("quarter").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
                     .where("low < high").select("quarter"), "shared")
     near = stored(keep_keys(quarters, shared, "quarter").drop("whole").join(copies, PLACE, "left_anti"), "near")
-    earliest = near.groupBy("quarter").agg(F.min(F.struct(*PLACE, "content")).alias("first"))
-    close = near.join(earliest, "quarter") \
-        .where((place != F.struct("first.doc_id", "first.line")) & is_close(F.col("content"), F.col("first.content"))).select(*PLACE)
-    return copies.unionByName(close)
+    earliest = near.groupBy("quarter").agg(F.min(F.struct(*PLACE, "content")).alias("first"), (F.count("*") > 2).alias("others"))
+    family = near.join(earliest, "quarter").where(place != F.struct("first.doc_id", "first.line")) \
+        .withColumn("family", F.xxhash64("first.doc_id", "first.line")).dropDuplicates([*PLACE, "family", "others"])
+    members = stored(family.select(*PLACE, "content", "family", is_close(F.col("content"), F.col("first.content")).alias("close"),
+                                   F.when(F.col("others"), first_pairs(F.col("content"), F.col("first.content"))).alias("pairs")), "members")
+
+    close = members.where("close").select(*PLACE)
+    paired = members.select(*PLACE, "content", F.explode("pairs").alias("pair"), "family")
+    earlier = paired.select("family", "pair", F.struct(*PLACE).alias("before"), F.col("content").alias("known"))
+    others = paired.join(close, PLACE, "left_anti").join(earlier, ["family", "pair"]) \
+        .where((F.col("before") < place) & is_close(F.col("content"), F.col("known"))).select(*PLACE)
+    return copies.unionByName(close).unionByName(others)
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

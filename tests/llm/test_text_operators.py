@@ -144,6 +144,36 @@ def test_lines_with_edits_in_any_place_go(spark):
     assert (got["text"], got["n_removed"]) == ("\n".join(lines), len(near))
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_lines_within_three_edits_of_an_earlier_one_go(spark):
+    """Made-up lines: blanks and typos anywhere, text without blanks, and one template with many names."""
+    rng, han = random.Random(11), "".join(map(chr, range(0x4E00, 0x4E80)))
+    lines = ["ok", "ok", " ", " ", "短い行", "短い行", *(f"This letter was written for our customer {n}" for n in ("Alexander", "Roberta", "Roberto"))]
+    for size in [*range(15, 40), 64, 90]:
+        for letters in ("ab cdefgh", han):
+            base = "".join(rng.choices(letters, k=size))
+            for _ in range(6):
+                text = list(base)
+                for _ in range(rng.randint(1, 5)):
+                    at = rng.randrange(len(text))
+                    text[at:at + rng.randint(0, 1)] = rng.choices(letters, k=rng.randint(0, 1))
+                lines.append("".join(text))
+    lines += [f"The parcel of {''.join(rng.choices('abcdefgh', k=rng.randint(3, 9)))} has left our store" for _ in range(120)]
+    stay = [x for i, x in enumerate(lines) if not x.strip() or not any(
+        x == y or min(len(x), len(y)) >= 15 and abs(len(x) - len(y)) <= 3 and edits(x, y) <= 3 for y in lines[:i])]
+    rows = dedup_lines(spark.createDataFrame([(1, "\n".join(lines[:150])), (2, "\n".join(lines[150:]))], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert "\n".join(r["text"] for r in rows).split("\n") == stay
+    assert sum(r["n_removed"] for r in rows) == len(lines) - len(stay)
+
+
 def test_language_and_quality_of_held_out_texts(spark, nothing):
     rng = random.Random(5)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
