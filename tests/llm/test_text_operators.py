@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from shoplytics.llm import near_duplicates, repeated_text
 from shoplytics.llm.decontaminate import find_contamination
 from shoplytics.llm.language import language_prototypes, predict_language
@@ -187,6 +188,12 @@ def test_language_and_quality_of_held_out_texts(spark, nothing):
     assert language_prototypes(nothing.withColumn("lang", F.lit("x")))[0] == []
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    rows = [(1, "no label here", None), (2, None, None), (3, "123 --", None), (4, "漢字", None)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 8)).astype(float)
