@@ -3,7 +3,8 @@
 Texts are cut where a tokenizer with a word-wise split never joins characters:
 before white space and after a run of letters.  Concatenating the ids of the
 pieces then equals encoding the whole text, and pieces repeat often enough that
-most are found in a bounded memo.
+most are found in a bounded memo.  A text that spells out one of the tokenizer's added
+tokens, such as ``<|endoftext|>``, is encoded whole, as the token is one piece.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.letters = Letters(self.tokenizer)
         self.memo: dict[str, bytes] = {}
@@ -65,6 +66,8 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return self._ids(text)
         if not NOT_LATIN.search(text):
             pieces = LATIN_PIECE.findall(text)
         elif not ODD_SPACE.search(text):

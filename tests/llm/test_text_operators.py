@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
 from shoplytics.llm import near_duplicates, repeated_text
@@ -54,9 +55,9 @@ def nothing(docs):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_whole_texts(texts, name):
-    encoder = text_encoder(tokenizer_file(name))
-    for text in filter(None, texts.values()):
-        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder, library = text_encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    for text in [*filter(None, texts.values()), "one <|endoftext|> two", "漢字<|endoftext|>", "<|startoftext|>one <|endof"]:
+        ids = library.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == np.array(ids, "<u4").tobytes()
 
 
