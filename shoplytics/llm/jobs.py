@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplytics.llm.decontaminate import find_contamination
 from shoplytics.llm.language import language_prototypes, predict_language
+from shoplytics.llm.language_model import score_documents
 from shoplytics.llm.line_dedup import dedup_lines
 from shoplytics.llm.near_duplicates import near_duplicate_groups
 from shoplytics.llm.packing import pack_documents
@@ -13,8 +16,10 @@ from shoplytics.llm.quality import fit_quality, score_quality
 from shoplytics.llm.repeated_text import remove_repeated_text
 from shoplytics.llm.token_files import token_file_round_trip
 from shoplytics.llm.tokens import tokenizer_file
+from shoplytics.llm.vector_codes import compress_vectors
 from shoplytics.llm.vector_search import top_k, whole_vectors
 from shoplytics.llm.warc import archive_round_trip
+from shoplytics.session import run_dir
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -85,3 +90,25 @@ def line_dedup_job(spark: SparkSession, base: str) -> DataFrame:
 def token_file_job(spark: SparkSession, base: str) -> DataFrame:
     """The documents' token ids, written as compressed files and read back."""
     return token_file_round_trip(table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def vector_codes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector's code and error, the errors of its label together, and a digest of the codebooks."""
+    vectors = table(spark, base, "embeddings")
+    coded, codebooks = compress_vectors(vectors)
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), "label").join(coded, "id")
+    folder = f"{run_dir(spark, 'vector-codes')}/coded"
+    rows.write.parquet(folder)
+    rows = spark.read.schema(rows.schema).parquet(folder)
+    labels = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of"))) \
+        .select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def language_model_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's log-probability under a language model that learns from six sevenths of the documents."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(docs, docs.where(~held)).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
