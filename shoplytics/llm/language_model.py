@@ -137,25 +137,23 @@ class Network:
         self.second = {k: np.zeros_like(v) for k, v in weights.items()}
         self.steps = 0
 
-    def read(self, inputs: np.ndarray, goes_on: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
+    def read(self, inputs: np.ndarray, goes_on: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """States from which each token of a window is predicted, and what the gradient needs of each step."""
-        fed, turn, trail = self.w["input"][inputs], self.w["state"], []
-        states = np.empty((*inputs.shape, HIDDEN), np.float32)
-        for t, x in enumerate(fed):
-            state = state * goes_on[t]
-            pulled = state @ turn
-            gates = np.tanh(x[:, :2 * HIDDEN] + pulled[:, :2 * HIDDEN])
-            gates += 1
-            gates *= 0.5
-            keep, old = gates[:, :HIDDEN], pulled[:, 2 * HIDDEN:]
-            new = gates[:, HIDDEN:] * old
-            new += x[:, 2 * HIDDEN:]
-            np.tanh(new, out=new)
-            trail.append((state, old, gates, new))
-            state = np.subtract(state, new, out=states[t])
-            state *= keep
-            state += new
-        return states, trail
+        fed, turn, shape = self.w["input"][inputs], self.w["state"], inputs.shape
+        states, before, new = (np.empty((*shape, HIDDEN), turn.dtype) for _ in range(3))
+        pulled, gates = np.empty((*shape, 3 * HIDDEN), turn.dtype), np.empty((*shape, 2 * HIDDEN), turn.dtype)
+        for x, goes, last, now, pull, gate, to in zip(fed, goes_on, before, new, pulled, gates, states):
+            np.matmul(np.multiply(state, goes, out=last), turn, out=pull)
+            np.tanh(np.add(x[:, :2 * HIDDEN], pull[:, :2 * HIDDEN], out=gate), out=gate)
+            gate += 1
+            gate *= 0.5
+            np.multiply(gate[:, HIDDEN:], pull[:, 2 * HIDDEN:], out=now)
+            now += x[:, 2 * HIDDEN:]
+            np.tanh(now, out=now)
+            state = np.subtract(last, now, out=to)
+            state *= gate[:, :HIDDEN]
+            state += now
+        return states, (before, pulled[:, :, 2 * HIDDEN:], gates[:, :, :HIDDEN], gates[:, :, HIDDEN:], new)
 
     def predict(self, states: np.ndarray, units: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, list]:
         """Log-probability of each unit; with ``weight``, also the weighted slopes of the class scores and, per class,
@@ -197,26 +195,25 @@ class Network:
         for k, chosen, words in parts:
             slopes["word"][k], slopes["word_bias"][k] = flat[chosen].T @ words, words.sum(0)
             back[chosen] += words @ self.w["word"][k].T
-        back, carried, turned = back.reshape(states.shape), np.float32(0), self.w["state"].T.copy()
-        fed, through = (np.empty((*inputs.shape, 3 * HIDDEN), np.float32) for _ in range(2))
-        for t in range(len(inputs) - 1, -1, -1):
-            before, old, gates, new = trail[t]
-            keep, reset, out = gates[:, :HIDDEN], gates[:, HIDDEN:], fed[t]
-            pull = back[t] + carried
-            bent = 2 * gates * (1 - gates)
-            d_new = out[:, 2 * HIDDEN:]
-            np.multiply(pull * (1 - keep), 1 - new * new, out=d_new)
-            np.multiply(pull * (before - new), bent[:, :HIDDEN], out=out[:, :HIDDEN])
-            np.multiply(d_new * old, bent[:, HIDDEN:], out=out[:, HIDDEN:2 * HIDDEN])
-            through[t, :, :2 * HIDDEN] = out[:, :2 * HIDDEN]
-            np.multiply(d_new, reset, out=through[t, :, 2 * HIDDEN:])
-            carried = pull * keep
-            carried += through[t] @ turned
-            carried *= goes_on[t]
-        slopes["state"] = np.concatenate([step[0] for step in trail]).T @ through.reshape(-1, 3 * HIDDEN)
+        before, old, keep, reset, new = trail
+        # How the two gates and the new state change what a step passes on; the loop only adds up over time.
+        fresh = (1 - keep) * (1 - new * new)
+        slope = np.stack([(before - new) * (2 * keep * (1 - keep)), fresh * old * (2 * reset * (1 - reset)), fresh], 2)
+        turned, carried, pulls = self.w["state"].T.copy(), np.zeros_like(state), back.reshape(states.shape)
+        bent = slope.copy()
+        bent[:, :, 2] *= reset
+        for pull, own, through, kept, goes in zip(pulls[::-1], slope[::-1], bent[::-1], keep[::-1], goes_on[::-1]):
+            pull += carried
+            own *= pull[:, None]
+            through *= pull[:, None]
+            np.matmul(through.reshape(len(pull), -1), turned, out=carried)
+            carried += pull * kept
+            carried *= goes
+        fed = slope.reshape(-1, 3 * HIDDEN)
+        slopes["state"] = before.reshape(-1, HIDDEN).T @ bent.reshape(-1, 3 * HIDDEN)
         order = np.argsort(inputs.ravel().astype(np.uint16), kind="stable")
         found, starts = np.unique(inputs.ravel()[order], return_index=True)
-        slopes["input"][found] = np.add.reduceat(fed.reshape(-1, 3 * HIDDEN)[order], starts)
+        slopes["input"][found] = np.add.reduceat(fed[order], starts)
         self.steps += 1
         for k, slope in slopes.items():
             self.first[k] += 0.1 * (slope - self.first[k])
