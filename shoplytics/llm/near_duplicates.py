@@ -8,8 +8,11 @@ sets.  No link between different texts is lost:
    min-hash band are compared with the band's smallest member, and links join.
 3. The matrix holds, for each group, the union of its members' rare shingles.  A
    document can only be linked to a group that holds one of the first
-   ``n - ceil(n * percent / 100) + 1`` shingles of its own in the order of rarity, so only such
-   groups are opened, and only their members with that shingle are compared.
+   ``n - ceil(n * percent / 100) + 1`` shingles of its own in the order of rarity.
+4. A group's whole token union is kept as counts of shingles by hash bucket, the largest
+   count of any member.  The smaller counts of document and group add up to at least
+   what the document shares with any member, so groups below the bound stay closed.
+5. In open groups, the members with a rare shingle of the document are compared with it.
 
 Rarity comes from a table of counts over all documents whose size is fixed;
 shingles may share a counter, which changes the order but never the result.
@@ -76,8 +79,23 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["segment"])] or [np.zeros(COUNTERS, np.int64)])
 
 
+def bucket_counts(tokens: np.ndarray) -> np.ndarray:
+    """How many of a set's shingles fall into each of its buckets, one to two on average."""
+    return np.bincount((mixed(tokens) % np.uint64(1 << max(0, len(tokens).bit_length() - 1))).astype(np.int64)).astype(np.uint16)
+
+
+def folded(counts: np.ndarray, buckets: int) -> np.ndarray:
+    """The counts by fewer buckets; the number of buckets is a power of two."""
+    whole = np.pad(counts, (0, -len(counts) % buckets))
+    return whole.reshape(-1, buckets).sum(0)
+
+
+def buckets_of(counts: np.ndarray) -> int:
+    return 1 << (len(counts) - 1).bit_length()
+
+
 def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``doc_id``, set size ``n`` and one row per shingle that any linked document must share one of."""
+    """``doc_id``, set size ``n``, the ``tokens`` of which any linked document must share one, and all ``buckets``."""
     rarity = np.log2(np.maximum(counts, 2 * max(1, int(counts.mean())))).astype(np.uint64)
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,11 +105,47 @@ def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFram
                 if len(tokens):
                     order = np.lexsort((tokens, rarity[(tokens % np.uint64(COUNTERS)).astype(np.int64)]))
                     needed = len(tokens) - -(-len(tokens) * percent // 100) + 1
-                    rows.append((doc_id, len(tokens), tokens[order[:needed]].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "tokens"])
+                    rows.append((doc_id, len(tokens), tokens[order[:needed]].view(np.int64), bucket_counts(tokens).tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "tokens", "buckets"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(choose, "doc_id long, n long, tokens array<long>, buckets binary")
+
+
+def group_unions(members: DataFrame) -> DataFrame:
+    """Per group the largest count of any member in each bucket; ``members`` has ``group`` and ``buckets``."""
+    def largest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, union = None, np.empty(0, np.int64)
+        for batch in batches:
+            rows = []
+            for group, data in zip(batch["group"], batch["buckets"]):
+                counts = np.frombuffer(data, np.uint16)
+                if group != held:
+                    rows += [(held, union.astype(np.uint16).tobytes())] if held is not None else []
+                    held, union = group, counts
+                else:
+                    size = min(buckets_of(union), buckets_of(counts))
+                    union = np.maximum(folded(union, size), folded(counts, size))
+            yield pd.DataFrame(rows, columns=["group", "union"])
+        if held is not None:
+            yield pd.DataFrame([(held, union.astype(np.uint16).tobytes())], columns=["group", "union"])
+
+    return members.select("group", "buckets").repartition("group").sortWithinPartitions("group").mapInPandas(largest, "group long, union binary")
+
+
+def open_groups(visits: DataFrame, percent: int) -> DataFrame:
+    """The ``visits`` (doc_id, n, buckets, group, union) whose group may hold a linked document of ``least`` shingles or more."""
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = []
+            for n, least, own, union in zip(batch["n"], batch["least"], batch["buckets"], batch["union"]):
+                own, union = np.frombuffer(own, np.uint16), np.frombuffer(union, np.uint16)
+                size = min(buckets_of(own), buckets_of(union))
+                common = int(np.minimum(folded(own, size), folded(union, size)).sum())
+                # common / (n + other - common) must reach the percentage for a partner of the smallest size there
+                keep.append((100 + percent) * common >= percent * (n + max(least, -(-percent * n // 100))))
+            yield batch.loc[keep, ["doc_id", "group"]]
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(choose, "doc_id long, n long, tokens array<long>") \
-        .select("doc_id", "n", F.explode("tokens").alias("token"))
+    return visits.select("doc_id", "n", "least", "buckets", "group", "union").mapInPandas(bound, "doc_id long, group long")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -131,15 +185,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = stored(similar_pairs(stored(near, "near"), docs, percent), "links")
     groups = stored(connected_components(links), "groups")
 
-    rare = rare_shingles(docs.join(heads, "doc_id", "left_semi"), shingle_counts(docs), percent)
-    matrix = stored(rare.join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
-                    .select("token", "doc_id", "n", F.coalesce("label", "doc_id").alias("group")), "matrix")
-    shared = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-    open_rows = stored(keep_keys(matrix, stored(shared, "shared"), "token"), "open")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    met = x.join(y, F.col("x.token") == F.col("y.token")).where(
-        (F.col("x.group") < F.col("y.group"))
-        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))) \
+    own_group = F.coalesce("label", "doc_id").alias("group")
+    rare = stored(rare_shingles(docs.join(heads, "doc_id", "left_semi"), shingle_counts(docs), percent)
+                  .join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("doc_id", "n", own_group, "tokens", "buckets"), "rare")
+    rows = rare.select("doc_id", "n", "group", F.explode("tokens").alias("token"))
+    shared = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
+    rows = stored(keep_keys(rows, stored(shared, "shared"), "token"), "rows")
+    matrix = rows.groupBy("token", F.col("group").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    visits = stored(rows.join(matrix, "token").where(
+        (F.col("group") < F.col("other")) & (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
+        .groupBy("doc_id", F.col("other").alias("group")).agg(F.min("least").alias("least")), "visits")
+    unions = group_unions(rare.join(visits.select("group").distinct(), "group", "left_semi"))
+    opened = stored(open_groups(visits.join(rare.select("doc_id", "n", "buckets"), "doc_id").join(unions, "group"), percent), "opened")
+    x, y = rows.drop("group").join(opened, "doc_id").alias("x"), rows.alias("y")
+    met = x.join(y, ["token", "group"]).where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) \
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = similar_pairs(stored(met, "met"), docs, percent)
     labels = connected_components(links.unionByName(stored(more, "more"))).withColumnRenamed("vertex", "a")
