@@ -78,7 +78,7 @@ def quality_job(spark: SparkSession, base: str) -> DataFrame:
     """Each document's quality, learned from the labels of the documents not held out."""
     docs = table(spark, base, "documents").select("doc_id", "text")
     labels = table(spark, base, "labels").where(~held_out()).select("doc_id", "quality")
-    return score_quality(docs, fit_quality(docs.join(labels, "doc_id"))) \
+    return score_quality(docs, fit_quality(docs, labels)) \
         .select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

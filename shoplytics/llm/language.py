@@ -14,11 +14,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from shoplytics.llm.columns import with_columns
+
 DIMENSIONS = 512
 NGRAM = 3
 NO_LANGUAGE = "und"
@@ -26,6 +29,11 @@ LETTERS = re.compile(r"[^\W\d_]+")
 CACHED_NGRAMS = 50_000   # n-gram vectors kept per worker
 
 
+def letters_only(run: str) -> str:
+    """``run`` without number signs such as superscripts, fractions and Roman numerals, which count as word characters."""
+    return run if run.isalpha() else "".join(filter(str.isalpha, run))
+
+
 class Encoder:
     """Text vectors; letter vectors follow from the letter's code, so all workers agree."""
 
@@ -53,7 +61,7 @@ class Encoder:
 
     def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Distinct n-grams of the lower-cased words, blanks between them, and their counts."""
-        words = LETTERS.findall((text or "").lower())
+        words = [*filter(None, map(letters_only, LETTERS.findall((text or "").lower())))]
         if not words:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
@@ -71,6 +79,12 @@ class Encoder:
         return total
 
 
+@lru_cache(maxsize=1)
+def task_encoder() -> Encoder:
+    """One encoder per worker process."""
+    return Encoder()
+
+
 def language_prototypes(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Unit prototypes of all languages in ``labelled`` (text, lang), less what they have in common.
 
@@ -106,21 +120,17 @@ def language_prototypes(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
 def predict_language(docs: DataFrame, languages: list[str], prototypes: np.ndarray) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the cosine with the chosen prototype (negative: 0)."""
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder()
-        for batch in batches:
-            found = []
-            for text in batch["text"]:
-                grams, counts = encoder.counts(text)
-                if not len(grams) or not languages:
-                    found.append((NO_LANGUAGE, 0.0))
-                    continue
-                vector = encoder.bundle(grams, counts)
-                cosines = prototypes @ vector / max(float(np.linalg.norm(vector)), 1e-12)
-                best = int(cosines.argmax())
-                found.append((languages[best], min(1.0, max(0.0, float(cosines[best])))))
-            yield batch.assign(lang_pred=[x for x, _ in found], score=[x for _, x in found])
-
-    kept = docs.drop("lang_pred", "score")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(predict, f"{schema}, lang_pred string, score double")
+    def predict(texts: list[str | None]) -> dict[str, list]:
+        encoder, found = task_encoder(), []
+        for text in texts:
+            grams, counts = encoder.counts(text)
+            if not len(grams) or not languages:
+                found.append((NO_LANGUAGE, 0.0))
+                continue
+            vector = encoder.bundle(grams, counts)
+            cosines = prototypes @ vector / max(float(np.linalg.norm(vector)), 1e-12)
+            best = int(cosines.argmax())
+            found.append((languages[best], min(1.0, max(0.0, float(cosines[best])))))
+        return {"lang_pred": [x for x, _ in found], "score": [x for _, x in found]}
+
+    return with_columns(docs, predict, "lang_pred string, score double")

@@ -20,6 +20,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from shoplytics.llm.columns import with_columns
+
 PASSAGE_WORDS = 120
 FEATURES = 256 + 5
 TRAINING_DOCUMENTS = 4000   # labelled documents that the network learns from, at most
@@ -104,26 +106,25 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 40, batch: int
     return model
 
 
-def fit_quality(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> AttentionScorer:
-    """Learn from ``labelled`` (doc_id, text, quality); beyond ``most`` documents, from those with the smallest id hashes."""
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> AttentionScorer:
+    """Learn from the ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) name; beyond ``most`` documents, from
+    those with the smallest id hashes.  They are chosen by id alone, so no other text leaves its place."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"quality": batch["quality"], "bag": [passages(t).astype(np.float16).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "bag": [passages(t).astype(np.float16).tobytes() for t in batch["text"]]})
 
-    sample = labelled.where("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) \
-        .select("text", F.col("quality").cast("int").alias("quality"))
-    rows = sample.mapInPandas(encode, "quality int, bag binary").collect()
+    chosen = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality")) \
+        .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").mapInPandas(encode, "doc_id long, quality int, bag binary").collect()
+    rows.sort(key=lambda r: r["doc_id"])   # the same network whatever the order of the tasks
     bags = [np.frombuffer(r["bag"], np.float16).reshape(-1, FEATURES).astype(np.float32) for r in rows]
     return fit(bags, np.array([r["quality"] for r in rows], np.float32))
 
 
 def score_quality(docs: DataFrame, model: AttentionScorer, threshold: float = 0.3) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher is better) and ``predicted``, 1 from ``threshold`` on."""
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = np.array([model.score(t) for t in batch["text"]], float)
-            yield batch.assign(score=scores, predicted=(scores >= threshold).astype(np.int32))
+    def score(texts: list[str | None]) -> dict[str, list]:
+        scores = [model.score(text) for text in texts]
+        return {"score": scores, "predicted": [int(x >= threshold) for x in scores]}
 
-    kept = docs.drop("score", "predicted")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(score, f"{schema}, score double, predicted int")
+    return with_columns(docs, score, "score double, predicted int")
