@@ -31,10 +31,15 @@ MAX_EDITS = 3    # the four quarters and their places follow from it
 PLACE = ["doc_id", "line"]
 
 
+def is_blank(text: str) -> Column:
+    """Whether a column holds nothing but white space, line ends of any system included."""
+    return F.btrim(F.col(text), F.lit(" \t\r\n\v\f")) == ""
+
+
 def text_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` number, ``content`` and its hash ``whole`` of every line that is not blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return lines.where(F.trim("content") != "").withColumn("whole", F.xxhash64("content"))
+    return lines.where(~is_blank("content")).withColumn("whole", F.xxhash64("content"))
 
 
 def quarter_length(length: Column) -> Column:
@@ -115,6 +120,6 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     ids, names = removed.select("doc_id"), docs.columns
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
     changed = keep_keys(docs, ids, "doc_id").join(removed, "doc_id").withColumn("text", F.concat_ws("\n", kept)) \
-        .where(F.trim("text") != "").select(*names, F.size("removed").cast("long").alias("n_removed"))
+        .where(~is_blank("text")).select(*names, F.size("removed").cast("long").alias("n_removed"))
     whole = keep_keys(docs, ids, "doc_id", "left_anti").select(*names, F.lit(0).cast("long").alias("n_removed"))
     return whole.unionByName(changed)

@@ -3,7 +3,9 @@
 Few-document patterns (two or three lengths that fill a sequence exactly) are
 enumerated, their repeat counts are fitted to the histogram of lengths by
 non-negative least squares, and what rounding leaves over is packed best fit
-first.  Only the histogram, one row per length, is seen by the driver.
+first.  Patterns that repeat rarely can waste lengths that fit elsewhere, so plans with
+and without them are compared, down to best fit alone, and the one with the fewest
+sequences is used.  Only the histogram, one row per length, is seen by the driver.
 
 A document longer than a sequence is cut into full pieces behind a shorter first
 one; no other document is cut.  A null or empty text is a document of its end id.
@@ -12,6 +14,7 @@ An empty table gives no rows.  Columns other than ``doc_id`` and ``text`` are ig
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -24,6 +27,7 @@ from shoplytics.session import run_dir
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 FIT_STEPS = 300        # steps of the least-squares fit
+LEAST_REPEATS = (1, 2, 8, math.inf)   # patterns repeated less often leave their lengths to best fit; the tightest plan counts
 RANKED_TOGETHER = 50_000   # pieces of one length that a task numbers, about
 
 
@@ -109,13 +113,15 @@ def packing_plan(counts: np.ndarray, capacity: int) -> pd.DataFrame:
     Row: documents ``first`` up to the next row's ``first`` of ``length`` lie at
     ``offset`` of the sequences numbered from ``sequence`` on.
     """
-    fitted = fit_patterns(counts, capacity)
-    left = counts.copy()
-    for lengths, n in fitted:
-        for p in lengths:
-            left[p] -= n
+    patterns, plans = fit_patterns(counts, capacity), []
+    for least in LEAST_REPEATS:
+        fitted, left = [(lengths, n) for lengths, n in patterns if n >= least], counts.copy()
+        for lengths, n in fitted:
+            for p in lengths:
+                left[p] -= n
+        plans.append(fitted + best_fit(left, capacity))
     used, sequence, runs = np.zeros_like(counts), 0, []
-    for lengths, n in fitted + best_fit(left, capacity):
+    for lengths, n in min(plans, key=lambda plan: sum(n for _, n in plan)):
         offset = 0
         for p in lengths:
             runs.append((p, int(used[p]), sequence, offset))

@@ -31,7 +31,7 @@ from shoplytics.llm.files import open_input, open_output
 from shoplytics.session import run_dir
 
 CAPTURE = ("url_key string, captured_at string, page_id long, url string, payload_bytes long, "
-           "payload_digest string, record_type string, refers_to long")
+           "payload_digest string, record_type string, refers_to string")   # ids with nulls among them travel as text
 HEADER_END = b"\r\n\r\n"
 RUN_ROWS = 100_000   # captures sorted together by a reading task
 DEFAULT_TIME = "1970-01-01T00:00:00Z"
@@ -48,7 +48,7 @@ def url_key(url: str) -> str:
     return ",".join(reversed(labels)) + ")" + (parts.path or "/").lower() + (f"?{parts.query}" if parts.query else "")
 
 
-def record_bytes(page_id: int, url: str, captured_at: str, payload: bytes, refers_to: int | None) -> bytes:
+def record_bytes(page_id: int, url: str, captured_at: str, payload: bytes, refers_to: str | None) -> bytes:
     """One record; a revisit keeps the response's headers (with the full length) but no payload."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -94,9 +94,9 @@ def capture(fields: dict[str, str], block: bytes) -> tuple:
     if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         raise ValueError(f"{fields['WARC-Record-ID']} does not match its digest")
     length = next(int(line[16:]) for line in http.decode().split("\r\n") if line.startswith("Content-Length: "))
-    number = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">"))
+    number = lambda name: fields[name].removeprefix("<urn:page:").removesuffix(">")
     url = fields["WARC-Target-URI"]
-    return (url_key(url), fields["WARC-Date"], number("WARC-Record-ID"), url, length, digest,
+    return (url_key(url), fields["WARC-Date"], int(number("WARC-Record-ID")), url, length, digest,
             fields["WARC-Type"], number("WARC-Refers-To") if revisit else None)
 
 
@@ -145,14 +145,14 @@ def write_archives(pages: DataFrame, folder: str, default_time: str = DEFAULT_TI
     repeated = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy(F.sha1("html").alias("digest")) \
         .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = rows.withColumn("digest", F.sha1("html")).join(repeated, "digest", "left").drop("digest") \
-        .withColumn("refers_to", F.when(F.col("kept") != F.col("page_id"), F.col("kept"))).drop("kept")
+        .withColumn("refers_to", F.when(F.col("kept") != F.col("page_id"), F.col("kept").cast("string"))).drop("kept")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, uri, n = None, f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", 0
         for batch in batches:
             for page_id, url, html, time, refers_to in batch.itertuples(index=False, name=None):
                 out = out or open_output(uri)
-                record = record_bytes(page_id, url, time, html.encode(), None if pd.isna(refers_to) else int(refers_to))
+                record = record_bytes(page_id, url, time, html.encode(), refers_to)
                 out.write(gzip.compress(record, 6, mtime=0))
                 n += 1
         if out:
@@ -195,7 +195,8 @@ def capture_histories(archives: DataFrame) -> DataFrame:
     archives.repartition(max(1, archives.count()), "file").mapInPandas(read, CAPTURE + ", run string").write.parquet(table)
     return spark.read.schema(CAPTURE + ", run string").parquet(table) \
         .repartitionByRange("url_key", "captured_at", "page_id") \
-        .sortWithinPartitions("run", "url_key", "captured_at", "page_id").mapInPandas(merge, CAPTURE)
+        .sortWithinPartitions("run", "url_key", "captured_at", "page_id").mapInPandas(merge, CAPTURE) \
+        .withColumn("refers_to", F.col("refers_to").cast("long"))
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:

@@ -86,7 +86,24 @@ def test_packing_is_gapless_and_tight(docs, nothing, texts):
     counts = np.random.default_rng(1).integers(0, 400, 1025)
     counts[0] = 0
     plan = packing_plan(counts, 1024)
-    assert plan["sequence"].nunique() and sum(n for _, n in best_fit(counts, 1024)) * 1024 >= (counts * np.arange(1025)).sum()
+    assert (plan["offset"] + plan["length"]).max() <= 1024
+    for counts in (counts, np.bincount(np.random.default_rng(2).integers(1, 1025, 900), minlength=1025)):   # many and few of each length
+        sequences = sum(n for _, n in best_fit(counts, 1024))
+        used = packing_plan(counts, 1024)
+        assert used["sequence"].max() < sequences
+
+
+def test_pieces_are_cut_only_from_long_documents(docs, texts):
+    """Every piece against the library's own ids of its text."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    library, pieces = Tokenizer.from_file(path), {}
+    for r in pack_documents(docs, path, capacity=256).orderBy("doc_id", "piece").collect():
+        pieces.setdefault(r["doc_id"], []).append((r["start"], r["length"], r["ids_crc32"]))
+    for i, text in texts.items():
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        first = len(ids) % 256 or 256
+        edges = [0, *range(first, len(ids) + 1, 256)]
+        assert pieces[i] == [(a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())) for a, b in zip(edges, edges[1:])]
 
 
 def test_repeated_bytes_match_brute_force(docs, nothing, texts, monkeypatch):
@@ -137,6 +154,11 @@ def test_repeated_lines_go_and_others_stay(spark, nothing):
     assert dedup_lines(short).first()["text"] == "短い行\n\nok\n"
 
 
+def test_blank_lines_of_any_line_end_stay(spark):
+    text = "First part of it.\r\n\r\nSecond part of it.\r\n\r\n\t\r\nThird part of it all.\r"
+    assert dedup_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["text"] == text
+
+
 def test_lines_with_edits_in_any_place_go(spark):
     """Made-up typos: a word left out, a blank left out, letters changed in two words, and text without blanks."""
     lines = ["The old bridge of our town was built from grey stone", "他们昨天在城里的新图书馆读了一整天的书"]
@@ -180,11 +202,11 @@ def test_language_and_quality_of_held_out_texts(spark, nothing):
     rng = random.Random(5)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
     rows = [(i, make("aeinst" if i % 2 else "oukrmz") + ("!!#" * 40 if i % 3 == 0 else ""), "xy"[i % 2], int(i % 3 > 0)) for i in range(120)]
-    table = spark.createDataFrame([*rows, (500, None, None, None), (501, "123 --", None, None)], "doc_id long, text string, lang string, quality int")
+    table = spark.createDataFrame([*rows, (500, None, None, None), (501, "123 --", None, None), (502, "² ½ Ⅷ", None, None)], "doc_id long, text string, lang string, quality int")
     learned, names = table.where("doc_id < 90"), ("doc_id", "lang", "lang_pred", "score")
     got = [tuple(r) for r in predict_language(table.where("doc_id >= 90"), *language_prototypes(learned)).select(*names).collect()]
     assert all(lang == pred for i, lang, pred, _ in got if i < 500) and all(pred == "und" for i, _, pred, _ in got if i >= 500)
-    scored = score_quality(table.where("doc_id >= 90"), fit_quality(learned)).collect()
+    scored = score_quality(table.where("doc_id >= 90"), fit_quality(learned.drop("quality"), learned)).collect()
     assert all(r["quality"] == r["predicted"] for r in scored if r["quality"] is not None) and all(0 <= r["score"] <= 1 for r in scored)
     assert language_prototypes(nothing.withColumn("lang", F.lit("x")))[0] == []
 
@@ -210,10 +232,12 @@ def test_vector_search_matches_brute_force(spark):
 
 
 def test_archives_round_trip_in_order(spark):
-    pages = [(1, "http://b.org/x", "<p>ä</p>"), (2, "http://a.org/", "<p>ä</p>"), (3, None, None), (4, "http://a.org/", "z"), (5, "x", "")]
+    pages = [(1, "http://b.org/x", "<p>ä</p>"), (2, "http://a.org/", "<p>ä</p>"), (3, None, None), (4, "http://a.org/", "z"), (5, "x", ""),
+             ((1 << 60) + 1, "x", "same"), ((1 << 60) + 3, "x", "same")]
     rows = archive_round_trip(spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, run string")).collect()
     assert [(r["url_key"], r["page_id"]) for r in rows] == sorted((r["url_key"], r["page_id"]) for r in rows)
     refers = {r["page_id"]: (r["record_type"], r["refers_to"], r["payload_bytes"]) for r in rows}
-    assert refers == {1: ("revisit", 2, 9), 2: ("response", None, 9), 3: ("revisit", 5, 0), 4: ("response", None, 1), 5: ("response", None, 0)}
+    assert refers == {1: ("revisit", 2, 9), 2: ("response", None, 9), 3: ("revisit", 5, 0), 4: ("response", None, 1), 5: ("response", None, 0),
+                      (1 << 60) + 1: ("revisit", (1 << 60) + 3, 4), (1 << 60) + 3: ("response", None, 4)}
     runs = [sorted((random.Random(k).randint(0, 9), k) for _ in range(k * 3)) for k in range(5)]
     assert list(LoserTree([iter(r) for r in runs])) == sorted(x for r in runs for x in r)
