@@ -9,14 +9,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+DECIMAL_FORM = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def decimal_number(text) -> Column:
     """A decimal number written as text (exponent form allowed) as a double.
 
-    Anything else, including ``NaN`` and ``Infinity``, becomes NULL instead of an
-    error.
+    Anything else becomes NULL instead of an error: words like ``NaN``, numbers of a
+    programming language such as ``12d`` or ``0x1p3``, and sizes beyond a double.
     """
     number = _col(text).try_cast("double")
-    return F.when(F.abs(number) < F.lit(float("inf")), number)
+    return F.when(_col(text).rlike(DECIMAL_FORM) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def whole_number(text) -> Column:
@@ -25,6 +28,6 @@ def whole_number(text) -> Column:
 
 
 def line_amount(price, quantity) -> Column:
-    """Price times quantity rounded half up to cents, as an exact decimal; NULL for a price beyond 24 digits."""
+    """Price times quantity rounded half up to cents, as an exact decimal; NULL beyond 16 digits before the point."""
     exact = F.try_multiply(_col(price).try_cast("decimal(24,8)"), _col(quantity).try_cast("decimal(18,0)"))
-    return F.round(exact, 2).try_cast("decimal(38,2)")
+    return F.round(exact, 2).try_cast("decimal(18,2)")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from shoplytics.functions.clock import day_before, utc_millis
+from shoplytics.functions.clock import day_before, utc_date, utc_hour, utc_millis
 
 # Columns of the DAU serving table, in order.
 DAU_COLUMNS = ["mid", "uid", "app_id", "area", "os", "channel", "log_type", "version",
@@ -190,3 +190,11 @@ def device_visits(startups: DataFrame, events: DataFrame, gap_ms: int = VISIT_GA
         F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("logs").alias("logs"),
         F.size(F.array_distinct(F.flatten(F.collect_list("uids")))).cast("long").alias("accounts"),
         *[F.sum(name).alias(name) for name in tests]).drop("visit")
+
+
+def hourly_activity(dau: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per UTC date and hour with either: devices first active in it, and alerts whose window ended in it."""
+    counts = dau.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"), F.lit(0).cast("long").alias("alerts"))
+    ended = alerts.groupBy(utc_date("ts").alias("log_date"), utc_hour("ts").alias("log_hour")) \
+        .agg(F.lit(0).cast("long").alias("dau"), F.count(F.lit(1)).alias("alerts"))
+    return counts.unionByName(ended).groupBy("log_date", "log_hour").agg(F.sum("dau").alias("dau"), F.sum("alerts").alias("alerts"))

@@ -230,7 +230,7 @@ def hourly_order_counts(orders: DataFrame) -> DataFrame:
     """Orders and their value per creation date and hour (exact cents)."""
     return orders.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("total_amount").try_cast("decimal(18,2)")).cast("decimal(18,2)").alias("amount"))
+        F.sum(F.col("total_amount").try_cast("decimal(18,2)")).try_cast("decimal(18,2)").alias("amount"))
 
 
 def approx_order_amount_quantiles(orders: DataFrame, accuracy: int = 100_000) -> DataFrame:

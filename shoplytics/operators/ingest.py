@@ -48,8 +48,10 @@ def with_envelope(raw: DataFrame, route_on: str = "text") -> DataFrame:
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     whole = F.try_parse_json(F.concat(F.lit('{"doc":['), F.col("body"), F.lit('],"end":1}')))
     alone = (F.try_variant_get("whole", "$.end", "int") == 1) & F.try_variant_get("whole", "$.doc[1]", "variant").isNull()
-    out = raw.withColumn("whole", whole) \
-        .withColumn("doc", F.when(alone, F.try_variant_get("whole", "$.doc[0]", "variant"))).drop("whole")
+    # A filter on a parsed member would be pushed below the parse with a parse of its own; it cannot pass a generator.
+    once = lambda value: F.explode(F.array(value))
+    out = raw.select("*", once(whole).alias("whole")) \
+        .select(*raw.columns, once(F.when(alone, F.try_variant_get("whole", "$.doc[0]", "variant"))).alias("doc"))
     is_object = F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{")
     mid_type = F.schema_of_variant(F.try_variant_get(F.col("doc"), "$.mid", "variant"))
     mid_text = member_text(F.col("doc"), "mid")
@@ -66,13 +68,16 @@ def route_expr(route_on: str = "text") -> Column:
     ``text`` (the default): ``event`` when the raw body contains ``event``
     anywhere, case-sensitively, so a startup whose channel is ``event_promo``
     goes to the event topic.  ``log_type``: ``event`` only when member
-    ``logType`` is exactly ``event``.
+    ``logType`` is exactly ``event``.  ``published``: column ``topic`` as it stands,
+    for logs read back from the topics they were published to.
     """
     if route_on == "text":
         return F.when(F.col("body").contains(EVENT_TOPIC), F.lit(EVENT_TOPIC)).otherwise(F.lit(STARTUP_TOPIC))
     if route_on == "log_type":
         log_type = member_text(F.try_parse_json(F.col("body")), "logType")
         return F.when(log_type == F.lit(EVENT_TOPIC), F.lit(EVENT_TOPIC)).otherwise(F.lit(STARTUP_TOPIC))
+    if route_on == "published":
+        return F.col("topic")
     raise ValueError(f"unknown routing mode {route_on!r}")
 
 
@@ -168,8 +173,9 @@ def parse_event_logs(raw: DataFrame, route_on: str = "text", dedupe: bool = True
 
 def messages_as_logs(messages: DataFrame) -> DataFrame:
     """Turn topic messages ``(log_offset, value, arrival_ts)`` into the raw log shape."""
+    topic = ["topic"] if "topic" in messages.columns else []
     return messages.select("log_offset", F.col("value").alias("body"),
-                           F.col("arrival_ts").alias("received_at"))
+                           F.col("arrival_ts").alias("received_at"), *topic)
 
 
 def ingest_audit(raw: DataFrame, archive: DataFrame, topics: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -186,13 +186,10 @@ def sale_search_response(spark: SparkSession, matches: DataFrame, page: int, siz
         F.array_sort(pick("age", F.struct("pos", "name", "value"))).alias("ages"),
         F.array_sort(pick("page", F.struct("pos", "name"))).alias("page"),
     )
-    empty = F.col("total") == F.lit(0)
     return folded.select(
         "total",
         F.col("genders").cast("array<struct<name:string,value:bigint>>").alias("genders"),
-        F.when(empty, F.array().cast("array<struct<name:string,value:bigint>>"))
-         .otherwise(F.transform("ages", lambda a: F.struct(a["name"].alias("name"), a["value"].alias("value"))))
-         .alias("ages"),
+        F.transform("ages", lambda a: F.struct(a["name"].alias("name"), a["value"].alias("value"))).alias("ages"),
         F.transform("page", lambda p: p["name"]).alias("page"))
 
 
@@ -214,9 +211,9 @@ def user_sku_daily_summary(sales: DataFrame, skus: DataFrame) -> DataFrame:
         F.max("user_age").alias("user_age"),
         F.max("user_level").alias("user_level"),
         F.max("sku_price").alias("order_price"),
-        F.coalesce(F.sum(qty), F.lit(0)).cast("long").alias("sku_num"),
+        F.coalesce(F.try_sum(qty), F.lit(0)).cast("long").alias("sku_num"),
         F.size(F.collect_set("order_id")).cast("long").alias("order_count"),
-        F.coalesce(F.sum(line_amount("sku_price", qty)), F.lit(0)).cast("decimal(18,2)").alias("order_amount"),
+        F.coalesce(F.sum(line_amount("sku_price", qty)), F.lit(0)).try_cast("decimal(18,2)").alias("order_amount"),
     )
     out = agg.join(_products(skus), "sku_id", "left")
     return out.select("dt", "user_id", "sku_id", "user_gender", "user_age", "user_level", "order_price",
@@ -231,7 +228,7 @@ def sales_by_province(sales: DataFrame, provinces: DataFrame, band_width: int =
     Lines are summed per province before the join, so the join sees one row
     per province however skewed the sales are.
     """
-    units = sales.groupBy("province_id").agg(F.sum(whole_number("sku_num")).alias("units"))
+    units = sales.groupBy("province_id").agg(F.try_sum(whole_number("sku_num")).alias("units"))
     p = provinces.select(F.col("id").cast("string").alias("province_id"), "name")
     value = F.coalesce(F.col("units"), F.lit(0)).cast("long")
     return (p.join(units, "province_id", "left")
@@ -247,8 +244,8 @@ def sales_by_category(sales: DataFrame, skus: DataFrame) -> DataFrame:
     return joined.groupBy("dt", "category1_id").agg(
         F.max("category1_name").alias("category1_name"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(qty).cast("long").alias("units"),
-        F.coalesce(F.sum(line_amount("sku_price", qty)), F.lit(0)).cast("decimal(18,2)").alias("amount"),
+        F.try_sum(qty).cast("long").alias("units"),
+        F.coalesce(F.sum(line_amount("sku_price", qty)), F.lit(0)).try_cast("decimal(18,2)").alias("amount"),
     ).select("dt", "category1_id", "category1_name", "lines", "units", "amount")
 
 

@@ -224,9 +224,8 @@ p AS (SELECT order_detail_id, row_number() OVER (ORDER BY create_time NULLS FIRS
       FROM matches)
 SELECT (SELECT count(*) FROM matches) AS total,
        coalesce((SELECT list({'name': name, 'value': value} ORDER BY name NULLS FIRST) FROM g), []) AS genders,
-       CASE WHEN (SELECT count(*) FROM matches) = 0 THEN []
-            ELSE (SELECT list({'name': b.name, 'value': coalesce(a.value, 0)} ORDER BY b.pos)
-                  FROM bands b LEFT JOIN a ON a.name = b.name) END AS ages,
+       (SELECT list({'name': b.name, 'value': coalesce(a.value, 0)} ORDER BY b.pos)
+        FROM bands b LEFT JOIN a ON a.name = b.name) AS ages,
        coalesce((SELECT list(order_detail_id ORDER BY position) FROM p WHERE position BETWEEN 21 AND 40), []) AS page
 """
 

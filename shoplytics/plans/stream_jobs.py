@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators.ingest import ingest_audit
+from shoplytics.operators.activity import hourly_activity
+from shoplytics.operators.ingest import EVENT_TOPIC, STARTUP_TOPIC, ingest_audit
 from shoplytics.plans.params import AGE_AS_OF
 from shoplytics.session import run_dir
 from shoplytics.sinks.store import AppendTable, DauTable, KeyedTable
-from shoplytics.sinks.topics import TopicSink
+from shoplytics.sinks.topics import LogTopics, TopicSink
 from shoplytics.sources.tables import app_logs, user_dimension_scan
 from shoplytics.streaming import cdc as cdc_stream
+from shoplytics.streaming.alerts import ALERT_COLUMNS, alert_index, event_table, start_coupon_alerts
 from shoplytics.streaming.dau import start_dau, start_rejects
 from shoplytics.streaming.log_ingest import REJECTS_SCHEMA, IngestOutputs, start_log_ingest
-from shoplytics.streaming.sources import change_source, offset_ledger, topic_source
+from shoplytics.streaming.sources import change_source, offset_ledger, stored_messages, topic_source
 
 ONCE = {"availableNow": True}
 MESSAGES_SCHEMA = "log_offset bigint, value string, arrival_ts timestamp"
@@ -91,6 +93,34 @@ def dau_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return table.read(spark)
 
 
+def coupon_alert_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """The alert job over the raw log; the index holds the alerts of all events, however late they came."""
+    root = run_dir(spark, "coupon_alert_stream")
+    index, events = alert_index(f"{root}/alerts"), event_table(f"{root}/events")
+    rejects = KeyedTable(f"{root}/rejects", REJECTS_SCHEMA, key="log_offset")
+    _run(lambda: start_coupon_alerts(app_log_stream(spark, base), events, index, f"{root}/checkpoint", trigger=ONCE))
+    _run(lambda: start_rejects(app_log_stream(spark, base), rejects, f"{root}/rejects_checkpoint", trigger=ONCE), runs=1)
+    return index.read(spark).select(*ALERT_COLUMNS)
+
+
+def topic_activity(spark: SparkSession, raw_topic: str, root: str) -> DataFrame:
+    """The whole log chain up to the end of what ``raw_topic`` (messages in Kafka's columns) holds.
+
+    The ingest job publishes stamped logs to a startup and an event topic; the
+    daily-active table and the alert index are built from those topics alone.  All
+    state lies under ``root``, so calling this again takes up only what is new.
+    """
+    topics = LogTopics(f"{root}/topics")
+    outputs, dau = IngestOutputs(f"{root}/ingest", topics=topics), DauTable(f"{root}/dau")
+    index, events = alert_index(f"{root}/alerts"), event_table(f"{root}/events")
+    _run(lambda: start_log_ingest(stored_messages(spark, raw_topic), outputs, f"{root}/ingest_checkpoint", trigger=ONCE), runs=1)
+    _run(lambda: start_dau(topics.stream(spark, STARTUP_TOPIC), dau, f"{root}/dau_checkpoint",
+                           route_on="published", trigger=ONCE), runs=1)
+    _run(lambda: start_coupon_alerts(topics.stream(spark, EVENT_TOPIC), events, index, f"{root}/alerts_checkpoint",
+                                     route_on="published", trigger=ONCE), runs=1)
+    return hourly_activity(dau.read(spark), index.read(spark))
+
+
 def _route(spark: SparkSession, base: str, root: str) -> AppendTable:
     messages = AppendTable(f"{root}/messages", cdc_stream.MESSAGE_SCHEMA)
     topics = TopicSink(f"{root}/topics")

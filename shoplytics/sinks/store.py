@@ -8,6 +8,7 @@ resolved table to a new folder.  No path is ever overwritten while it is read.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplytics.operators.activity import DAU_COLUMNS, first_startup
@@ -33,6 +34,17 @@ def read_batches(spark: SparkSession, path: str, schema: str, partition_types: s
     return spark.read.schema(full).parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to the table at ``path`` yet."""
+    try:
+        spark.read.schema(f"{BATCH} bigint").parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 class AppendTable:
     """Rows without ids, appended once per batch."""
 
@@ -47,17 +59,22 @@ class AppendTable:
 
 
 class KeyedTable:
-    """Rows keyed by ``key``; a later batch's row replaces an earlier one.
+    """Rows keyed by ``key`` (a column or several); a later batch's row replaces an earlier one.
 
     Within a batch, ``order`` decides which of several rows for a key wins
-    (the largest), so each batch can be written as it comes.
+    (the largest), so each batch can be written as it comes.  ``partition_by``
+    names a column that always has the same value for a key; readers that ask for
+    some of its values open only their folders.  With ``deletes``, the schema's
+    boolean column ``deleted`` marks rows that end a key.
     """
 
-    def __init__(self, path: str, schema: str, key: str, order: tuple = ()):
-        self.path, self.schema, self.key, self.order = path, schema, key, tuple(order)
+    def __init__(self, path: str, schema: str, key: str | tuple, order: tuple = (), partition_by: str | None = None,
+                 deletes: bool = False):
+        self.path, self.schema, self.order, self.partition_by, self.deletes = path, schema, tuple(order), partition_by, deletes
+        self.key = (key,) if isinstance(key, str) else tuple(key)
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(self._latest(df), self.path, batch_id)
+        write_batch(self._latest(df), self.path, batch_id, (self.partition_by,) if self.partition_by else ())
 
     def upsert_batches(self, df: DataFrame) -> None:
         """Upsert several batches at once; ``df`` carries ``batch_id``."""
@@ -65,14 +82,22 @@ class KeyedTable:
 
     def _latest(self, df: DataFrame, extra: tuple = ()) -> DataFrame:
         if not self.order:
-            return df.dropDuplicates([self.key, *extra])
-        rank = Window.partitionBy(self.key, *extra).orderBy(*[F.desc(c) for c in self.order])
+            return df.dropDuplicates([*self.key, *extra])
+        rank = Window.partitionBy(*self.key, *extra).orderBy(*[F.desc(c) for c in self.order])
         return df.withColumn("_rank", F.row_number().over(rank)).where("_rank = 1").drop("_rank")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, parts: list | None = None, before: int | None = None) -> DataFrame:
+        """The rows that hold; only those in ``parts``, and as they were before batch ``before``, when given."""
+        if not is_written(spark, self.path):
+            return spark.createDataFrame([], self.schema)
         rows = read_batches(spark, self.path, self.schema)
-        rank = Window.partitionBy(self.key).orderBy(F.desc(BATCH), *[F.desc(c) for c in self.order])
-        return rows.withColumn("_rank", F.row_number().over(rank)).where("_rank = 1").drop("_rank", BATCH)
+        if parts is not None:
+            rows = rows.where(F.col(self.partition_by).isin(parts))
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < F.lit(before))
+        rank = Window.partitionBy(*self.key).orderBy(F.desc(BATCH), *[F.desc(c) for c in self.order])
+        rows = rows.withColumn("_rank", F.row_number().over(rank)).where("_rank = 1").drop("_rank", BATCH)
+        return rows.where("not deleted") if self.deletes else rows
 
 
 DAU_SCHEMA = ("mid string, uid string, app_id string, area string, os string, channel string, "

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplytics.sinks.store import BATCH, write_batch
 
@@ -30,7 +30,28 @@ class TopicSink:
         return rows.select("topic", "value")
 
 
+class LogTopics:
+    """Topics of stamped logs whose messages keep the number of their log, for jobs that read on from there.
+
+    Each topic is a folder of Parquet files, written per batch id.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        write_batch(messages.select("topic", "log_offset", "value"), self.path, batch_id, ("topic",))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(f"log_offset bigint, value string, topic string, {BATCH} bigint").parquet(self.path).drop(BATCH)
+
+    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The messages of ``topic``; their time is the one that their log was stamped with."""
+        rows = spark.readStream.schema(f"log_offset bigint, value string, topic string, {BATCH} bigint").parquet(self.path)
+        time = F.timestamp_millis(F.get_json_object("value", "$.ts").cast("long"))
+        return rows.where(F.col("topic") == F.lit(topic)).select("log_offset", "value", "topic", time.alias("arrival_ts"))
+
+
 def read_text_batches(spark: SparkSession, path: str, partition: str) -> DataFrame:
     """Lines of a batch-keyed text table partitioned by ``partition``."""
     return spark.read.schema(f"value string, {partition} string, {BATCH} bigint").text(path)
-

@@ -1,17 +1,20 @@
-"""The coupon-abuse job: sliding windows per device, alerts upserted by id."""
+"""The coupon-abuse job: alerts per device and minute, corrected when events come late."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplytics.operators.alerts import CLICK, COUPON, coupon_alert_rule, with_alert_id
+from shoplytics.functions.alert_ids import MINUTE_MS
+from shoplytics.functions.clock import HOUR_MS
+from shoplytics.operators.alerts import MIN_ACCOUNTS, SLIDE_MS, WINDOW_MS, coupon_alerts, with_alert_id
 from shoplytics.operators.ingest import messages_as_logs, parse_event_logs
-from shoplytics.sinks.store import KeyedTable
-from shoplytics.streaming.sources import LOG_LATENESS
+from shoplytics.sinks.store import BATCH, AppendTable, KeyedTable, read_batches
 
 ALERT_SCHEMA = ("alert_id string, mid string, uids array<string>, item_ids array<string>, "
                 "events array<string>, ts bigint")
+ALERT_COLUMNS = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
+EVENT_SCHEMA = "mid string, ts bigint, log_offset bigint, event_id string, uid string, item_id string, hour bigint"
 
 
 def alert_store(path: str) -> KeyedTable:
@@ -19,51 +22,61 @@ def alert_store(path: str) -> KeyedTable:
     return KeyedTable(path, ALERT_SCHEMA, key="alert_id", order=("ts",))
 
 
-def window_activity_stream(messages: DataFrame, lateness: str = LOG_LATENESS,
-                           length: str = "5 minutes", slide: str = "6 seconds") -> DataFrame:
-    """Per device and sliding window, the evidence the alert rule needs.
+def alert_index(path: str) -> KeyedTable:
+    """The alerts that hold, by hour; one that a late event has refuted is marked as deleted."""
+    return KeyedTable(path, f"{ALERT_SCHEMA}, deleted boolean, hour bigint", key="alert_id", partition_by="hour", deletes=True)
 
-    Two chained event-time aggregations in append mode: events first fold into
-    slide-long panes per device, then each closed pane joins the windows that
-    contain it (``window_time`` of a pane lies in exactly those windows).  A
-    hot device collapses into one row per pane before the expansion into
-    overlapping windows.  A window is emitted once the watermark passes its
-    end, so a click arriving later still vetoes it.  Repeated deliveries of an
-    offset are identical, so collecting events as a set of
-    (ts, log_offset, event_id) drops them without a separate dedup state.
-    """
-    logs = messages_as_logs(messages.withWatermark("arrival_ts", lateness))
-    events = parse_event_logs(logs, dedupe=False, keep=("received_at",))
-    coupon = F.col("event_id") == F.lit(COUPON)
-    panes = events.groupBy(F.window("received_at", slide).alias("p"), "mid").agg(
-        F.collect_set(F.when(coupon, F.col("uid"))).alias("p_uids"),
-        F.collect_set(F.when(coupon, F.col("item_id"))).alias("p_items"),
-        F.collect_set(F.when(F.col("event_id").isNotNull(),
-                             F.struct("ts", "log_offset", "event_id"))).alias("p_seq"),
-        F.max(F.coalesce(F.col("event_id") == F.lit(CLICK), F.lit(False))).alias("p_clicked"),
-    )
-    windows = panes.groupBy(F.window(F.window_time("p"), length, slide).alias("w"), "mid").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_uids")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_items")))).alias("item_ids"),
-        F.array_sort(F.flatten(F.collect_list("p_seq"))).alias("seq"),
-        F.max("p_clicked").alias("clicked"),
-    )
-    return windows.select(
-        "mid", F.unix_millis(F.col("w.end")).alias("window_end"), "uids", "item_ids",
-        F.transform("seq", lambda e: e["event_id"]).alias("events"), "clicked")
-
-
-def start_coupon_alerts(messages: DataFrame, store: KeyedTable, checkpoint: str, *,
-                        lateness: str = LOG_LATENESS, min_accounts: int = 3,
+
+def event_table(path: str) -> AppendTable:
+    """Events by the hour in which they happened, the memory of the alert job."""
+    return AppendTable(path, EVENT_SCHEMA, partition_by=("hour",))
+
+
+def hour_of(ms: Column) -> Column:
+    return F.floor(ms / F.lit(HOUR_MS)).cast("long")
+
+
+def touched_alerts(events: DataFrame) -> DataFrame:
+    """Device and ``alert_id`` of every minute in which a window with one of the ``events`` ends."""
+    first = F.col("ts") - F.pmod(F.col("ts"), F.lit(SLIDE_MS)) + F.lit(SLIDE_MS)
+    last = first + F.lit(WINDOW_MS - SLIDE_MS)
+    minutes = F.sequence(F.floor(first / MINUTE_MS), F.floor(last / MINUTE_MS))
+    return events.select("mid", F.explode(minutes).alias("minute")).distinct() \
+        .select("mid", (F.col("minute") * MINUTE_MS).alias("window_end")).transform(with_alert_id).select("mid", "alert_id")
+
+
+def start_coupon_alerts(messages: DataFrame, events: AppendTable, index: KeyedTable, checkpoint: str, *,
+                        route_on: str = "text", min_accounts: int = MIN_ACCOUNTS,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Write alerts of each closed window batch into the keyed alert store."""
-    activity = window_activity_stream(messages, lateness)
+    """Keep the alert index equal to the alerts of all events so far, in whatever order they come.
 
+    Each batch stores its events and looks again at the device-minutes whose windows
+    they fall into, from the stored events around them.  An alert found there
+    replaces the indexed one; an indexed alert that no longer holds, because someone
+    did click, is withdrawn.  A batch opens only the hours next to its events, and
+    the driver learns only which hours those are.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        alerts = with_alert_id(coupon_alert_rule(batch, min_accounts)).select(
-            "alert_id", "mid", "uids", "item_ids", "events", F.col("window_end").alias("ts"))
-        store.upsert(alerts, batch_id)
+        spark = batch.sparkSession
+        rows = parse_event_logs(messages_as_logs(batch), route_on, dedupe=False)
+        events.append(rows.select("mid", "ts", "log_offset", "event_id", "uid", "item_id", hour_of(F.col("ts")).alias("hour")), batch_id)
+        stored = read_batches(spark, events.path, events.schema)
+        new = stored.where(F.col(BATCH) == F.lit(batch_id))
+        around = F.lit(WINDOW_MS + MINUTE_MS)   # a touched minute's windows reach that far from the event
+        near = new.select(F.explode(F.array(hour_of(F.col("ts") - around), "hour", hour_of(F.col("ts") + around))).alias("hour"))
+        hours = [row["hour"] for row in near.distinct().collect()]
+        if not hours:
+            return
+        touched = touched_alerts(new)
+        known = stored.where(F.col("hour").isin(hours) & (F.col(BATCH) <= F.lit(batch_id))) \
+            .join(new.select("mid").distinct(), "mid", "left_semi")
+        found = with_alert_id(coupon_alerts(known, min_accounts=min_accounts, throttled=True)) \
+            .join(touched, ["mid", "alert_id"], "left_semi").withColumnRenamed("window_end", "ts").select(*ALERT_COLUMNS).persist()
+        refuted = index.read(spark, hours, before=batch_id).select(*ALERT_COLUMNS) \
+            .join(touched, ["mid", "alert_id"], "left_semi").join(found.select("alert_id"), "alert_id", "left_anti").select(*ALERT_COLUMNS)
+        changes = found.withColumn("deleted", F.lit(False)).unionByName(refuted.withColumn("deleted", F.lit(True)))
+        index.upsert(changes.withColumn("hour", hour_of(F.col("ts"))), batch_id)
+        found.unpersist()
 
-    return (activity.writeStream.outputMode("append").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "3 seconds"})).start())

@@ -10,7 +10,8 @@ from shoplytics.operators.ingest import log_rejects, messages_as_logs, parse_sta
 from shoplytics.sinks.store import DauTable, KeyedTable
 
 
-def start_dau(messages: DataFrame, table: DauTable, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
+def start_dau(messages: DataFrame, table: DauTable, checkpoint: str, *, route_on: str = "text",
+              trigger: dict | None = None) -> StreamingQuery:
     """Upsert each batch's first startups per device and day into the DAU table.
 
     The table keeps the earliest startup over all batches, so the job holds no
@@ -18,7 +19,7 @@ def start_dau(messages: DataFrame, table: DauTable, checkpoint: str, *, trigger:
     cannot change a minimum.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(first_startup(parse_startup_logs(messages_as_logs(batch), dedupe=False)), batch_id)
+        table.upsert(first_startup(parse_startup_logs(messages_as_logs(batch), route_on, dedupe=False)), batch_id)
 
     return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.operators.ingest import log_rejects, messages_as_logs, stamped_logs
 from shoplytics.sinks.store import AppendTable, write_batch
-from shoplytics.sinks.topics import TopicSink, read_text_batches
+from shoplytics.sinks.topics import LogTopics, TopicSink, read_text_batches
 from shoplytics.streaming.sources import offset_ledger
 
 STAMPED_SCHEMA = "log_offset bigint, topic string, value string, log_date string"
@@ -15,13 +15,13 @@ REJECTS_SCHEMA = "log_offset bigint, body string, reason string"
 
 
 class IngestOutputs:
-    """Where the ingest job writes: stamped rows, archive, topics, rejects."""
+    """Where the ingest job writes: stamped rows, archive, topics (Kafka, folders, or those given), rejects."""
 
-    def __init__(self, root: str, kafka_options: dict | None = None):
+    def __init__(self, root: str, kafka_options: dict | None = None, topics: LogTopics | None = None):
         self.root = root
         self.stamped = AppendTable(f"{root}/stamped", STAMPED_SCHEMA)
         self.archive_path = f"{root}/archive"
-        self.topics = TopicSink(f"{root}/topics", kafka_options)
+        self.topics = topics or TopicSink(f"{root}/topics", kafka_options)
         self.rejects = AppendTable(f"{root}/rejects", REJECTS_SCHEMA)
 
     def archive(self, spark: SparkSession) -> DataFrame:
