@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from shoplytics.functions.clock import order_date, user_age
+from shoplytics.functions.clock import order_date, order_hour, user_age
 from shoplytics.functions.numbers import decimal_number, line_amount, whole_number
 
 JOIN_BOUND_MINUTES = 30
@@ -284,3 +284,16 @@ def coupon_purchases(sales: DataFrame, events: DataFrame) -> DataFrame:
     seen = lines.withColumn("is_line", F.lit(True)).unionByName(coupons, allowMissingColumns=True) \
         .withColumn("last", F.last("coupon", ignorenulls=True).over(upto))
     return seen.where("is_line").select(*columns, F.col("last.log_offset").alias("coupon_offset"), F.col("last.ts").alias("coupon_ts"))
+
+
+def sale_hour():
+    return order_hour("create_time")
+
+
+def hourly_sales(sales: DataFrame) -> DataFrame:
+    """Per date and hour of the order: sale lines, orders, buyers, units and amount."""
+    qty = whole_number("sku_num")
+    return sales.groupBy("dt", sale_hour().alias("hour")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("buyers"),
+        F.coalesce(F.try_sum(qty), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum(line_amount("sku_price", qty)), F.lit(0)).try_cast("decimal(18,2)").alias("amount"))

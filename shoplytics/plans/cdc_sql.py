@@ -272,3 +272,13 @@ SELECT order_detail_id, order_id, user_id, sku_id, create_time, sku_price, sku_n
        best[2] AS coupon_offset, best[1] AS coupon_ts
 FROM enriched LEFT JOIN fits USING (order_detail_id)
 """
+
+HOURLY_SALES_SQL = "WITH " + _ENRICHED + """,
+amounts AS (SELECT *, TRY_CAST(sku_num AS BIGINT) AS qty,
+                   TRY_CAST(round(CAST(sku_price AS DECIMAL(24,8)) * TRY_CAST(sku_num AS BIGINT), 2) AS DECIMAL(18,2)) AS amount
+            FROM enriched)
+SELECT dt, substr(create_time, 12, 2) AS hour, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT user_id) AS buyers, CAST(coalesce(sum(qty), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount
+FROM amounts GROUP BY ALL
+"""

@@ -134,18 +134,27 @@ def cdc_route_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return messages.read(spark).drop("arrival_ts")
 
 
-def sale_detail_stream_job(spark: SparkSession, base: str, as_of: str = AGE_AS_OF) -> DataFrame:
-    """Change capture, row dedup and the sale join as three chained streams."""
-    root = run_dir(spark, "sale_detail_stream")
+def _sales(spark: SparkSession, base: str, root: str, as_of: str) -> tuple[KeyedTable, KeyedTable]:
+    """The sale table and its hourly figures, from the order and line topics and the user table."""
     messages = _route(spark, base, f"{root}/route")
-    rows = AppendTable(f"{root}/rows", cdc_stream.ROW_SCHEMA)
+    rows = cdc_stream.row_table(f"{root}/rows")
     keyless = AppendTable(f"{root}/keyless", cdc_stream.KEYLESS_SCHEMA)
     _run(lambda: cdc_stream.start_row_dedup(cdc_stream.message_stream(spark, messages.path), rows, keyless,
                                             f"{root}/rows_ledger", f"{root}/dedup_checkpoint", trigger=ONCE))
-    table = cdc_stream.sale_table(f"{root}/sales")
+    table, figures = cdc_stream.sale_table(f"{root}/sales"), cdc_stream.figure_table(f"{root}/figures")
     _run(lambda: cdc_stream.start_sale_join(spark, rows.path, lambda: user_dimension_scan(spark, base), as_of,
-                                            table, f"{root}/checkpoint", trigger=ONCE))
-    return table.read(spark)
+                                            table, f"{root}/checkpoint", figures=figures, trigger=ONCE))
+    return table, figures
+
+
+def sale_detail_stream_job(spark: SparkSession, base: str, as_of: str = AGE_AS_OF) -> DataFrame:
+    """Change capture, row dedup and the sale join as three chained streams."""
+    return _sales(spark, base, run_dir(spark, "sale_detail_stream"), as_of)[0].read(spark).drop("day")
+
+
+def order_topics_sales_stream_job(spark: SparkSession, base: str, as_of: str = AGE_AS_OF) -> DataFrame:
+    """Hourly sales figures that the same streams keep current."""
+    return _sales(spark, base, run_dir(spark, "order_topics_sales_stream"), as_of)[1].read(spark)
 
 
 def ingest_audit_job(spark: SparkSession, base: str) -> DataFrame:

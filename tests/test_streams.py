@@ -86,7 +86,7 @@ def test_change_streams_resume_to_the_batch_results(spark, base):
     assert Counter(spark_rows(got)) == Counter(spark_rows(cdc.cdc_messages(entries)))
     assert topics.read(spark).count() == got.count()
 
-    rows = AppendTable(f"{root}/rows", cdc_stream.ROW_SCHEMA)
+    rows = cdc_stream.row_table(f"{root}/rows")
     keyless = AppendTable(f"{root}/keyless", cdc_stream.KEYLESS_SCHEMA)
     for limit in ("2", "100"):
         source = spark.readStream.schema(f"{cdc_stream.MESSAGE_SCHEMA}, batch_id bigint") \
@@ -100,7 +100,7 @@ def test_change_streams_resume_to_the_batch_results(spark, base):
                                    sale, f"{root}/join_cp", trigger=ONCE).awaitTermination()
     joined = sales.order_line_interval_join(cdc.parse_orders(entries), cdc.parse_order_details(entries))
     expected = sales.enrich_with_user(joined, users, "2024-03-11")
-    assert Counter(spark_rows(sale.read(spark))) == Counter(spark_rows(expected))
+    assert Counter(spark_rows(sale.read(spark).drop("day"))) == Counter(spark_rows(expected))
     assert keyless.read(spark).count() == cdc.keyless_rows(entries).count()
 
 
