@@ -6,9 +6,11 @@ sets.  No link between different texts is lost:
 1. Documents with equal sets form a class; its smallest id stands for it.
 2. Classes are partitioned into groups of similar ones: classes that share a
    min-hash band are compared with the band's smallest member, and links join.
-3. The matrix holds, for each group, the union of its members' rare shingles.  A
-   document can only be linked to a group that holds one of the first
-   ``n - ceil(n * percent / 100) + 1`` shingles of its own in the order of rarity.
+3. The matrix holds, for each group, the union of its members' rare shingles.  Two
+   linked documents share ``m`` of their first ``n - ceil(n * percent / 100) + m``
+   shingles in the order of rarity.  With ``m`` a fifth of a set, a document that shares
+   fewer with all others together is linked to none, however many hold one of its
+   passages, and leaves the matrix before any two documents meet.
 4. A group's whole token union is kept as counts of shingles by hash bucket, the largest
    count of any member.  The smaller counts of document and group add up to at least
    what the document shares with any member, so groups below the bound stay closed.
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplytics.llm.keys import keep_keys
 from shoplytics.llm.shingles import mixed, shingle_sets
@@ -94,8 +96,13 @@ def buckets_of(counts: np.ndarray) -> int:
     return 1 << (len(counts) - 1).bit_length()
 
 
+def least_shared(n: int) -> int:
+    """Rare shingles that a set of ``n`` shares with any linked set of that size or more."""
+    return max(1, n // 5)
+
+
 def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``doc_id``, set size ``n``, the ``tokens`` of which any linked document must share one, and all ``buckets``."""
+    """``doc_id``, set size ``n``, the rare ``tokens`` of which any linked document shares ``needed`` or more, and all ``buckets``."""
     rarity = np.log2(np.maximum(counts, 2 * max(1, int(counts.mean())))).astype(np.uint64)
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,11 +111,17 @@ def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFram
             for doc_id, tokens in zip(batch["doc_id"], shingle_sets(batch["text"])):
                 if len(tokens):
                     order = np.lexsort((tokens, rarity[(tokens % np.uint64(COUNTERS)).astype(np.int64)]))
-                    needed = len(tokens) - -(-len(tokens) * percent // 100) + 1
-                    rows.append((doc_id, len(tokens), tokens[order[:needed]].view(np.int64), bucket_counts(tokens).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "tokens", "buckets"])
+                    smallest = -(-len(tokens) * percent // 100)   # of a linked set
+                    first = tokens[order[:len(tokens) - smallest + least_shared(len(tokens))]]
+                    rows.append((doc_id, len(tokens), least_shared(smallest), first.view(np.int64), bucket_counts(tokens).tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "needed", "tokens", "buckets"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(choose, "doc_id long, n long, needed long, tokens array<long>, buckets binary")
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(choose, "doc_id long, n long, tokens array<long>, buckets binary")
+def with_enough(rows: DataFrame) -> DataFrame:
+    """The documents with as many ``rows`` (one per shingle) as they ``needed`` to be linked."""
+    return rows.groupBy("doc_id").agg(F.count("*").alias("found"), F.first("needed").alias("needed")).where("found >= needed").select("doc_id")
 
 
 def group_unions(members: DataFrame) -> DataFrame:
@@ -187,16 +200,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     own_group = F.coalesce("label", "doc_id").alias("group")
     rare = stored(rare_shingles(docs.join(heads, "doc_id", "left_semi"), shingle_counts(docs), percent)
-                  .join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("doc_id", "n", own_group, "tokens", "buckets"), "rare")
-    rows = rare.select("doc_id", "n", "group", F.explode("tokens").alias("token"))
-    shared = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-    rows = stored(keep_keys(rows, stored(shared, "shared"), "token"), "rows")
+                  .join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("doc_id", "n", "needed", own_group, "tokens", "buckets"), "rare")
+    holders = Window.partitionBy("token").orderBy("doc_id")
+    shared = stored(rare.select("doc_id", F.explode("tokens").alias("token"))
+                    .withColumn("alone", F.lag("doc_id").over(holders).isNull() & F.lead("doc_id").over(holders).isNull())
+                    .where("not alone").drop("alone"), "shared")
+    rows = stored(shared.join(with_enough(shared.join(rare.select("doc_id", "needed"), "doc_id")), "doc_id")
+                  .join(rare.select("doc_id", "n", "needed", "group"), "doc_id"), "shared-rows")
+    across = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
+    rows = stored(rows.join(across, "token", "left_semi"), "across")
+    rows = stored(rows.join(with_enough(rows), "doc_id", "left_semi"), "rows")
     matrix = rows.groupBy("token", F.col("group").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
     visits = stored(rows.join(matrix, "token").where(
         (F.col("group") < F.col("other")) & (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
-        .groupBy("doc_id", F.col("other").alias("group")).agg(F.min("least").alias("least")), "visits")
+        .groupBy("doc_id", F.col("other").alias("group"))
+        .agg(F.min("least").alias("least"), F.count("*").alias("found"), F.first("needed").alias("needed")).where("found >= needed"), "visits")
     unions = group_unions(rare.join(visits.select("group").distinct(), "group", "left_semi"))
-    opened = stored(open_groups(visits.join(rare.select("doc_id", "n", "buckets"), "doc_id").join(unions, "group"), percent), "opened")
+    opened = stored(open_groups(visits.drop("needed").join(rare.select("doc_id", "n", "buckets"), "doc_id").join(unions, "group"), percent), "opened")
+    rows = rows.select("token", "doc_id", "n", "group")
     x, y = rows.drop("group").join(opened, "doc_id").alias("x"), rows.alias("y")
     met = x.join(y, ["token", "group"]).where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) \
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
