@@ -15,9 +15,10 @@ from shoplytics.sinks.store import AppendTable, DauTable
 from shoplytics.sinks.topics import TopicSink
 from shoplytics.sources.tables import app_logs, change_log
 from shoplytics.streaming import cdc as cdc_stream
+from shoplytics.streaming.alerts import alert_index, event_table, start_coupon_alerts
 from shoplytics.streaming.dau import start_dau
 from shoplytics.streaming.log_ingest import IngestOutputs, start_log_ingest
-from shoplytics.streaming.sources import change_source, topic_source
+from shoplytics.streaming.sources import change_source, decoded_entries, stored_messages, topic_source
 from tests.compare import spark_rows
 
 ONCE = {"availableNow": True}
@@ -81,9 +82,9 @@ def test_only_whole_json_objects_are_logs(spark):
 
 
 def test_numbers_of_any_size_do_not_stop_a_report(spark):
-    rows = spark.createDataFrame([("1e20",), ("1e30",), ("1e-12",), ("NaN",), ("Infinity",), ("x",), (None,)], "t string")
+    rows = spark.createDataFrame([("1e20",), ("1e30",), ("1e-12",), ("NaN",), ("Infinity",), ("x",), (None,), ("12d",), ("0x1p3",)], "t string")
     got = rows.select(decimal_number("t").alias("n"), line_amount(decimal_number("t"), F.lit(2)).alias("a")).collect()
-    assert [r["n"] for r in got] == [1e20, 1e30, 1e-12, None, None, None, None]
+    assert [r["n"] for r in got] == [1e20, 1e30, 1e-12, *[None] * 6]
     assert [r["a"] for r in got][:2] == [None, None] and got[2]["a"] == 0
 
 
@@ -112,3 +113,42 @@ def test_coupons_follow_a_login_within_five_minutes(spark):
         ("d", uid, 12 * minute, 4 + i, "event", "coupon") for i, uid in enumerate(("old", "new", "promo", "never")))],
         "mid string, uid string, ts long, log_offset long, log_type string, event_id string").withColumn("item_id", F.lit("1"))
     assert {r["uid"] for r in direct_coupons(startups, events).collect()} == {"new", "promo"}
+
+
+def test_a_click_a_day_late_withdraws_its_alert(spark):
+    """Made-up coupons of three accounts on two devices; the click on one of them is delivered last."""
+    root = tempfile.mkdtemp(prefix="click-")
+    coupon = '{{"logType":"event","mid":"{}","uid":"{}","eventId":"coupon","itemId":7}}'
+    click = '{"logType":"event","mid":"d1","uid":"u1","eventId":"clickItem","itemId":7}'
+    start = 1_709_600_000
+
+    def run(messages: list[tuple]) -> set[str]:
+        # Offsets repeat across the partitions of the topic.
+        rows = spark.createDataFrame(messages, "partition int, offset long, value string, at long")
+        rows.select("partition", "offset", "value", F.timestamp_seconds("at").alias("timestamp")) \
+            .coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        start_coupon_alerts(stored_messages(spark, f"{root}/landing"), event_table(f"{root}/events"), alert_index(f"{root}/alerts"),
+                            f"{root}/checkpoint", trigger=ONCE).awaitTermination()
+        return {r["mid"] for r in alert_index(f"{root}/alerts").read(spark).collect()}
+
+    coupons = [(n % 2, n // 2, coupon.format(d, f"u{n}"), start + n) for d in ("d1", "d2") for n in (range(3) if d == "d1" else range(4, 7))]
+    assert run(coupons) == {"d1", "d2"}
+    assert run([(0, 50, coupon.format("d3", "u1"), start + 86_400)]) == {"d1", "d2"}
+    assert run([(1, 50, click, start + 1)]) == {"d2"}
+
+
+def test_change_entries_come_back_from_json_messages(spark, base):
+    entries = change_log(spark, base).limit(200).cache()
+    messages = entries.select(F.to_json(F.struct(*entries.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("value"))
+    bad = spark.createDataFrame([("no entry",), ("{}",), (None,)], "value string")   # made up for the test
+    got = decoded_entries(messages.unionByName(bad)).select(*entries.columns)
+    assert Counter(map(str, got.collect())) == Counter(map(str, entries.collect()))
+
+
+def test_sums_too_large_for_a_report_are_left_out(spark):
+    from shoplytics.operators.sales import hourly_sales
+
+    rows = [("1", "o", "u", "2024-03-06 10:00:00", "2024-03-06", 1e15, "1000"), ("2", "o", "u", "2024-03-06 10:30:00", "2024-03-06", 2.5, "2")]
+    sales = spark.createDataFrame(rows, "order_detail_id string, order_id string, user_id string, create_time string, dt string, sku_price double, sku_num string")
+    row = hourly_sales(sales).first()
+    assert (row["hour"], row["lines"], row["orders"], row["units"], float(row["amount"])) == ("10", 2, 1, 1002, 5.0)

@@ -45,3 +45,9 @@ def test_log_jobs_read_only_needed_columns(spark, data_root):
 def test_search_page_is_a_top_k(spark, data_root):
     plan = plan_text(sales_jobs.sale_search_page_job(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("job", [ingest_jobs.parse_startup_logs_job, alert_jobs.top_coupon_items_job], ids=["startups", "events"])
+def test_each_log_body_is_parsed_once(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('{"doc":[') == 1
