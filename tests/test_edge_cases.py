@@ -254,7 +254,8 @@ def test_search_tokens_and_paging(spark):
     resp = sales.sale_search_response(spark, matches, 2, 10).first()
     assert resp["total"] == 20 and len(resp["page"]) == 10
     empty = sales.sale_search_response(spark, matches.where("false"), 1, 10).first()
-    assert (empty["total"], empty["genders"], empty["ages"], empty["page"]) == (0, [], [], [])
+    assert (empty["total"], empty["genders"], empty["page"]) == (0, [], [])
+    assert [tuple(band) for band in empty["ages"]] == [("under_20", 0), ("20_29", 0), ("30_over", 0)]
 
 
 def test_components_of_a_long_chain(spark):
