@@ -2,7 +2,7 @@
 
 Lines and orders arrive separately, in either order.  A line matches its order
 when the two arrive within thirty minutes of each other; the same condition
-serves a batch join and a watermarked stream-stream join.
+serves a batch join and the join of each streaming batch with the stored rows.
 """
 
 from __future__ import annotations

@@ -1,2 +1,2 @@
 """Structured Streaming jobs: the same operators over topic streams, with
-watermarks bounding state and batch-keyed sinks making replays harmless."""
+state kept in tables by hour and batch-keyed sinks making replays harmless."""
