@@ -5,16 +5,20 @@ sets.  No link between different texts is lost:
 
 1. Documents with equal sets form a class; its smallest id stands for it.
 2. Classes are partitioned into groups of similar ones: classes that share a
-   min-hash band are compared with the band's smallest member, and links join.
+   min-hash band are compared with the band's most central member, and links join.
 3. The matrix holds, for each group, the union of its members' rare shingles.  Two
    linked documents share ``m`` of their first ``n - ceil(n * percent / 100) + m``
    shingles in the order of rarity.  With ``m`` a fifth of a set, a document that shares
    fewer with all others together is linked to none, however many hold one of its
    passages, and leaves the matrix before any two documents meet.
-4. A group's whole token union is kept as counts of shingles by hash bucket, the largest
+4. Shingles that no other group holds count as a document's own.  Two linked documents
+   differ in at most ``100 - percent`` of ``100 + percent`` parts of their shingles, so
+   one of them has no larger share of its own: only such documents enter the matrix.
+   Own shingles also bound how large a linked document can be.
+5. A group's whole token union is kept as counts of shingles by hash bucket, the largest
    count of any member.  The smaller counts of document and group add up to at least
    what the document shares with any member, so groups below the bound stay closed.
-5. In open groups, the members with a rare shingle of the document are compared with it.
+6. In open groups, the members with a rare shingle of the document are compared with it.
 
 Rarity comes from a table of counts over all documents whose size is fixed;
 shingles may share a counter, which changes the order but never the result.
@@ -102,21 +106,27 @@ def least_shared(n: int) -> int:
 
 
 def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``doc_id``, set size ``n``, the rare ``tokens`` of which any linked document shares ``needed`` or more, and all ``buckets``."""
+    """``doc_id``, set size ``n``, the rare ``tokens`` of which any linked document shares ``needed`` or more, and all ``buckets``.
+
+    The upper six bits of a token are its frequency class, so tokens sort from rare to
+    frequent.  ``lead`` is the last of a document's ``needed`` rarest ones.
+    """
     rarity = np.log2(np.maximum(counts, 2 * max(1, int(counts.mean())))).astype(np.uint64)
+    rarity = (rarity - rarity.min()) << np.uint64(58)
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, tokens in zip(batch["doc_id"], shingle_sets(batch["text"])):
                 if len(tokens):
-                    order = np.lexsort((tokens, rarity[(tokens % np.uint64(COUNTERS)).astype(np.int64)]))
+                    order = np.sort(rarity[(tokens % np.uint64(COUNTERS)).astype(np.int64)] | tokens >> np.uint64(6)).view(np.int64)
                     smallest = -(-len(tokens) * percent // 100)   # of a linked set
-                    first = tokens[order[:len(tokens) - smallest + least_shared(len(tokens))]]
-                    rows.append((doc_id, len(tokens), least_shared(smallest), first.view(np.int64), bucket_counts(tokens).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "needed", "tokens", "buckets"])
+                    needed, first = least_shared(smallest), order[:len(tokens) - smallest + least_shared(len(tokens))]
+                    rows.append((doc_id, len(tokens), needed, order[needed - 1], first, bucket_counts(tokens).tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "needed", "lead", "tokens", "buckets"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(choose, "doc_id long, n long, needed long, tokens array<long>, buckets binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        choose, "doc_id long, n long, needed long, lead long, tokens array<long>, buckets binary")
 
 
 def with_enough(rows: DataFrame) -> DataFrame:
@@ -124,6 +134,23 @@ def with_enough(rows: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.count("*").alias("found"), F.first("needed").alias("needed")).where("found >= needed").select("doc_id")
 
 
+def sharing_limits(rows: DataFrame, percent: int) -> DataFrame:
+    """What the shingles that documents of several groups share (``rows``) say about possible links.
+
+    ``reach``: the largest set that may be linked.  ``core``: the document's share of own
+    shingles is so small that linked documents may have a larger one.  ``seek``: enough of
+    its tokens to meet every linked document, the most frequent ones left out.
+    Documents without links are dropped.
+    """
+    doc = Window.partitionBy("doc_id")
+    own = F.col("needed") - F.count_if(F.col("token") <= F.col("lead")).over(doc)
+    return rows.withColumn("found", F.count("*").over(doc)).withColumn("own", own) \
+        .withColumn("place", F.row_number().over(doc.orderBy(F.desc("token")))).where("found >= needed") \
+        .select("token", "doc_id", "n", "needed", "group", (F.col("place") >= F.col("needed")).alias("seek"),
+                ((100 + percent) * F.col("own") <= (100 - percent) * F.col("n")).alias("core"),
+                F.expr(f"{100 + percent} * (n - own) div {percent} - n").alias("reach"))
+
+
 def group_unions(members: DataFrame) -> DataFrame:
     """Per group the largest count of any member in each bucket; ``members`` has ``group`` and ``buckets``."""
     def largest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,33 +220,37 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     heads = members.where("doc_id = a and n > 0").select("doc_id")
 
     banded = profiles.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("members")).where("members > 1")
-    near = banded.join(leaders, "band").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    crowds = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    banded = stored(banded.join(crowds, "band"), "bands")
+    company = banded.groupBy("doc_id").agg(F.sum("members").alias("company"))
+    leaders = banded.join(company, "doc_id").groupBy("band").agg(F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("b"))
+    near = banded.join(leaders, "band").where("doc_id != b").select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
     links = stored(similar_pairs(stored(near, "near"), docs, percent), "links")
     groups = stored(connected_components(links), "groups")
 
     own_group = F.coalesce("label", "doc_id").alias("group")
     rare = stored(rare_shingles(docs.join(heads, "doc_id", "left_semi"), shingle_counts(docs), percent)
-                  .join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("doc_id", "n", "needed", own_group, "tokens", "buckets"), "rare")
+                  .join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("doc_id", "n", "needed", "lead", own_group, "tokens", "buckets"), "rare")
     holders = Window.partitionBy("token").orderBy("doc_id")
     shared = stored(rare.select("doc_id", F.explode("tokens").alias("token"))
                     .withColumn("alone", F.lag("doc_id").over(holders).isNull() & F.lead("doc_id").over(holders).isNull())
                     .where("not alone").drop("alone"), "shared")
     rows = stored(shared.join(with_enough(shared.join(rare.select("doc_id", "needed"), "doc_id")), "doc_id")
-                  .join(rare.select("doc_id", "n", "needed", "group"), "doc_id"), "shared-rows")
+                  .join(rare.select("doc_id", "n", "needed", "lead", "group"), "doc_id"), "shared-rows")
     across = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-    rows = stored(rows.join(across, "token", "left_semi"), "across")
-    rows = stored(rows.join(with_enough(rows), "doc_id", "left_semi"), "rows")
-    matrix = rows.groupBy("token", F.col("group").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    rows = stored(sharing_limits(rows.join(across, "token", "left_semi"), percent), "rows")
+    core = rows.where("core")
+    matrix = core.groupBy("token", F.col("group").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("farthest"))
     visits = stored(rows.join(matrix, "token").where(
-        (F.col("group") < F.col("other")) & (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
+        (F.col("group") != F.col("other")) & (~F.col("core") | (F.col("group") < F.col("other")))
+        & (F.col("least") <= F.col("reach")) & (F.col("n") <= F.col("farthest")) & (100 * F.col("most") >= percent * F.col("n")))
         .groupBy("doc_id", F.col("other").alias("group"))
         .agg(F.min("least").alias("least"), F.count("*").alias("found"), F.first("needed").alias("needed")).where("found >= needed"), "visits")
-    unions = group_unions(rare.join(visits.select("group").distinct(), "group", "left_semi"))
+    visited = core.join(visits.select("group").distinct(), "group", "left_semi").select("doc_id").distinct()
+    unions = group_unions(rare.join(visited, "doc_id", "left_semi"))
     opened = stored(open_groups(visits.drop("needed").join(rare.select("doc_id", "n", "buckets"), "doc_id").join(unions, "group"), percent), "opened")
-    rows = rows.select("token", "doc_id", "n", "group")
-    x, y = rows.drop("group").join(opened, "doc_id").alias("x"), rows.alias("y")
-    met = x.join(y, ["token", "group"]).where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) \
+    x, y = rows.where("seek").drop("group").join(opened, "doc_id").alias("x"), core.alias("y")
+    met = x.join(y, ["token", "group"]).where("x.n <= y.reach and y.n <= x.reach") \
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = similar_pairs(stored(met, "met"), docs, percent)
     labels = connected_components(links.unionByName(stored(more, "more"))).withColumnRenamed("vertex", "a")
