@@ -129,11 +129,6 @@ def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFram
         choose, "doc_id long, n long, needed long, lead long, tokens array<long>, buckets binary")
 
 
-def with_enough(rows: DataFrame) -> DataFrame:
-    """The documents with as many ``rows`` (one per shingle) as they ``needed`` to be linked."""
-    return rows.groupBy("doc_id").agg(F.count("*").alias("found"), F.first("needed").alias("needed")).where("found >= needed").select("doc_id")
-
-
 def sharing_limits(rows: DataFrame, percent: int) -> DataFrame:
     """What the shingles that documents of several groups share (``rows``) say about possible links.
 
@@ -228,15 +223,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = stored(similar_pairs(stored(near, "near"), docs, percent), "links")
     groups = stored(connected_components(links), "groups")
 
-    own_group = F.coalesce("label", "doc_id").alias("group")
-    rare = stored(rare_shingles(docs.join(heads, "doc_id", "left_semi"), shingle_counts(docs), percent)
-                  .join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("doc_id", "n", "needed", "lead", own_group, "tokens", "buckets"), "rare")
+    rare = stored(rare_shingles(keep_keys(docs.select(F.col("doc_id").cast("long"), "text"), heads, "doc_id"), shingle_counts(docs), percent), "rare")
+    facts = rare.select("doc_id", "n", "needed", "lead").join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left") \
+        .withColumn("group", F.coalesce("label", "doc_id")).drop("label")
     holders = Window.partitionBy("token").orderBy("doc_id")
     shared = stored(rare.select("doc_id", F.explode("tokens").alias("token"))
                     .withColumn("alone", F.lag("doc_id").over(holders).isNull() & F.lead("doc_id").over(holders).isNull())
                     .where("not alone").drop("alone"), "shared")
-    rows = stored(shared.join(with_enough(shared.join(rare.select("doc_id", "needed"), "doc_id")), "doc_id")
-                  .join(rare.select("doc_id", "n", "needed", "lead", "group"), "doc_id"), "shared-rows")
+    rows = stored(shared.join(facts, "doc_id").withColumn("found", F.count("*").over(Window.partitionBy("doc_id")))
+                  .where("found >= needed").drop("found"), "shared-rows")
     across = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
     rows = stored(sharing_limits(rows.join(across, "token", "left_semi"), percent), "rows")
     core = rows.where("core")
@@ -246,8 +241,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         & (F.col("least") <= F.col("reach")) & (F.col("n") <= F.col("farthest")) & (100 * F.col("most") >= percent * F.col("n")))
         .groupBy("doc_id", F.col("other").alias("group"))
         .agg(F.min("least").alias("least"), F.count("*").alias("found"), F.first("needed").alias("needed")).where("found >= needed"), "visits")
-    visited = core.join(visits.select("group").distinct(), "group", "left_semi").select("doc_id").distinct()
-    unions = group_unions(rare.join(visited, "doc_id", "left_semi"))
+    visited = core.join(visits.select("group").distinct(), "group", "left_semi").select("doc_id", "group").distinct()
+    unions = group_unions(rare.join(visited, "doc_id"))
     opened = stored(open_groups(visits.drop("needed").join(rare.select("doc_id", "n", "buckets"), "doc_id").join(unions, "group"), percent), "opened")
     x, y = rows.where("seek").drop("group").join(opened, "doc_id").alias("x"), core.alias("y")
     met = x.join(y, ["token", "group"]).where("x.n <= y.reach and y.n <= x.reach") \
