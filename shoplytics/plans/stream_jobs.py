@@ -15,7 +15,7 @@ from shoplytics.plans.params import AGE_AS_OF
 from shoplytics.session import run_dir
 from shoplytics.sinks.store import AppendTable, DauTable, KeyedTable
 from shoplytics.sinks.topics import LogTopics, TopicSink
-from shoplytics.sources.tables import app_logs, user_dimension_scan
+from shoplytics.sources.tables import app_logs, stream_path, user_dimension_scan
 from shoplytics.streaming import cdc as cdc_stream
 from shoplytics.streaming.alerts import ALERT_COLUMNS, alert_index, event_table, start_coupon_alerts
 from shoplytics.streaming.dau import start_dau, start_rejects
@@ -37,11 +37,11 @@ def _run(start, runs: int = 2) -> None:
 
 
 def app_log_stream(spark: SparkSession, base: str) -> DataFrame:
-    return topic_source(spark, base, file_filter="app_logs.parquet")
+    return topic_source(spark, stream_path(base, "app_logs"))
 
 
 def change_log_stream(spark: SparkSession, base: str) -> DataFrame:
-    return change_source(spark, base, file_filter="change_log.parquet")
+    return change_source(spark, stream_path(base, "change_log"))
 
 
 def topic_source_job(spark: SparkSession, base: str) -> DataFrame:

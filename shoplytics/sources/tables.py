@@ -43,6 +43,14 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """The path of table ``name`` for a streaming read, which takes a single file only by a pattern.
+
+    The pattern matches that name alone, be it a file or a folder of part files.
+    """
+    return table_path(base, f"{{{name}}}")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` under ``base`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
