@@ -10,6 +10,7 @@ from tests.compare import spark_rows
 JOBS = [
     stream_jobs.cdc_route_stream_job,
     stream_jobs.topic_source_job,
+    stream_jobs.log_ingest_stream_job,
 ]
 
 
