@@ -11,6 +11,7 @@ JOBS = [
     stream_jobs.cdc_route_stream_job,
     stream_jobs.topic_source_job,
     stream_jobs.log_ingest_stream_job,
+    stream_jobs.dau_stream_job,
 ]
 
 
