@@ -2,17 +2,17 @@
 
 A window ending at ``e`` (epoch ms, a multiple of the slide) covers ``ts`` in
 ``[e - length, e)``.  Instead of copying every event into all 50 windows, events
-are first aggregated into slide-sized panes per device; each pane row is then
-expanded to the windows it belongs to and merged.  The pane step also drops
+are first aggregated into slide-sized panes per device; successive windows that
+hold the same panes are then worked out together.  The pane step also drops
 repeated deliveries of one log offset, since copies are identical.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shoplytics.functions.alert_ids import alert_id
-from shoplytics.session import checkpoint_root
+from shoplytics.functions.alert_ids import MINUTE_MS, alert_id
+from shoplytics.functions.clock import HOUR_MS
 
 WINDOW_MS = 300_000
 SLIDE_MS = 6_000
@@ -26,60 +26,89 @@ def _pane(ts_col: str, slide_ms: int):
     return ((ts - F.pmod(ts, F.lit(slide_ms))) / F.lit(slide_ms)).cast("long")
 
 
-def _expand(panes: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
+def _by_hour(events: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
+    """Events with their pane, dealt out by device and by the ``hour`` in which a window ends.
+
+    An event whose windows end in two hours goes to both.  All later steps group
+    by device and hour too, so the events are shuffled once, and a device that is
+    busy all day is spread over its hours.
+    """
     if window_ms % slide_ms:
         raise ValueError("window length must be a multiple of the slide")
-    k = F.explode(F.sequence(F.lit(1), F.lit(window_ms // slide_ms)))
-    return (panes.withColumn("k", k)
-            .withColumn("window_end", (F.col("pane") + F.col("k")) * F.lit(slide_ms))
-            .drop("k"))
+    hour = lambda pane: F.floor(pane * F.lit(slide_ms) / F.lit(HOUR_MS))
+    hours = F.sequence(hour(F.col("pane") + 1), hour(F.col("pane") + F.lit(window_ms // slide_ms)))
+    return events.withColumn("pane", _pane("ts", slide_ms)).withColumn("hour", F.explode(hours)).repartition("mid", "hour")
+
+
+def _window_spans(panes: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
+    """Runs of successive windows, numbers ``first`` to ``last``, that hold the same ``panes`` of a device.
+
+    A window belongs to the last pane that it holds, and changes there only when
+    its oldest pane drops out.  So there are at most about two runs a pane, however many
+    windows overlap, and what a window holds is worked out once a run.
+    """
+    n, pane, hour = window_ms // slide_ms, F.col("pane"), F.col("hour")
+    device = Window.partitionBy("mid", "hour").orderBy("pane")
+    values = [c for c in panes.columns if c not in ("mid", "hour")]
+    held = panes.select(
+        "mid", "hour", F.collect_list(F.struct(*values)).over(device.rangeBetween(1 - n, 0)).alias("held"),
+        F.greatest(pane + 1, F.ceil(hour * HOUR_MS / slide_ms)).alias("from"),
+        F.least(pane + n, F.lead("pane").over(device), F.ceil((hour + 1) * HOUR_MS / slide_ms) - 1).alias("to"))
+    run = lambda p, i: F.struct(F.greatest(F.col("from"), F.get("held", i - 1)["pane"] + n + 1).alias("first"),
+                                F.least(F.col("to"), p["pane"] + n).alias("last"), i.alias("at"))
+    runs = F.filter(F.transform("held", run), lambda r: r["first"] <= r["last"])
+    return held.select("mid", "hour", "held", F.explode(runs).alias("run")) \
+        .select("mid", "hour", "run.first", "run.last", F.slice("held", F.col("run.at") + 1, F.size("held")).alias("panes"))
+
+
+def _window_ends(slide_ms: int) -> Column:
+    return F.explode(F.sequence(F.col("first") * slide_ms, F.col("last") * slide_ms, F.lit(slide_ms).cast("long")))
+
+
+def _gathered(name: str) -> Column:
+    """All panes' arrays ``name``, one after the other."""
+    return F.flatten(F.transform("panes", lambda p: p[name]))
+
+
+def _distinct(name: str) -> Column:
+    return F.array_sort(F.array_distinct(_gathered(name)))
+
+
+def _clicked() -> Column:
+    return F.exists("panes", lambda p: p["p_clicked"])
 
 
 def sliding_event_window(events: DataFrame, window_ms: int = WINDOW_MS,
                          slide_ms: int = SLIDE_MS) -> DataFrame:
     """Events per device in every window that holds at least one."""
-    panes = (events.withColumn("pane", _pane("ts", slide_ms))
-             .groupBy("mid", "pane")
+    panes = (_by_hour(events.select("mid", "ts", "log_offset"), window_ms, slide_ms).groupBy("mid", "hour", "pane")
              .agg(F.size(F.collect_set("log_offset")).cast("long").alias("n")))
-    return (_expand(panes, window_ms, slide_ms)
-            .groupBy("mid", "window_end").agg(F.sum("n").alias("events")))
+    total = F.aggregate("panes", F.lit(0).cast("long"), lambda n, p: n + p["n"])
+    return _window_spans(panes, window_ms, slide_ms).select("mid", "first", "last", total.alias("events")) \
+        .select("mid", _window_ends(slide_ms).alias("window_end"), "events")
 
 
-def event_panes(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Per device and slide-long pane: coupon accounts and items, the (ts,
-    log_offset, action) sequence and whether an item was clicked.
+def event_panes(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Per device, hour and slide-long pane: coupon accounts and items, the actions
+    in order of (ts, log_offset) and whether an item was clicked.
 
     ``collect_set`` over whole event structs also drops repeated deliveries of
     an offset, which are identical.
     """
     row = F.struct("ts", "log_offset", "event_id", "uid", "item_id")
-    panes = (events.withColumn("pane", _pane("ts", slide_ms))
-             .groupBy("mid", "pane").agg(F.collect_set(row).alias("evs")))
+    panes = (_by_hour(events.select("mid", "ts", "log_offset", "event_id", "uid", "item_id"), window_ms, slide_ms)
+             .groupBy("mid", "hour", "pane").agg(F.array_sort(F.collect_set(row)).alias("evs")))
     coupons = F.filter("evs", lambda e: (e["event_id"] == F.lit(COUPON)))
+    present = lambda rows, name: F.filter(F.transform(rows, lambda e: e[name]), lambda x: x.isNotNull())
     return panes.select(
-        "mid", "pane",
-        F.array_distinct(F.filter(F.transform(coupons, lambda e: e["uid"]),
-                                  lambda x: x.isNotNull())).alias("p_uids"),
-        F.array_distinct(F.filter(F.transform(coupons, lambda e: e["item_id"]),
-                                  lambda x: x.isNotNull())).alias("p_items"),
-        F.transform(F.filter("evs", lambda e: e["event_id"].isNotNull()),
-                    lambda e: F.struct(e["ts"].alias("ts"), e["log_offset"].alias("log_offset"),
-                                       e["event_id"].alias("event_id"))).alias("p_seq"),
+        "mid", "hour", "pane",
+        F.array_distinct(present(coupons, "uid")).alias("p_uids"),
+        F.array_distinct(present(coupons, "item_id")).alias("p_items"),
+        present("evs", "event_id").alias("p_events"),
         F.exists("evs", lambda e: F.coalesce(e["event_id"] == F.lit(CLICK), F.lit(False))).alias("p_clicked"),
     )
 
 
-def _merge_panes(panes: DataFrame) -> DataFrame:
-    windows = panes.groupBy("mid", "window_end").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_uids")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_items")))).alias("item_ids"),
-        F.array_sort(F.flatten(F.collect_list("p_seq"))).alias("seq"),
-        F.bool_or("p_clicked").alias("clicked"),
-    )
-    return windows.select("mid", "window_end", "uids", "item_ids",
-                          F.transform("seq", lambda e: e["event_id"]).alias("events"), "clicked")
-
-
 def device_window_activity(events: DataFrame, window_ms: int = WINDOW_MS,
                            slide_ms: int = SLIDE_MS) -> DataFrame:
     """Per device and window: coupon accounts and items, all actions, clicked.
@@ -88,61 +117,48 @@ def device_window_activity(events: DataFrame, window_ms: int = WINDOW_MS,
     events; ``events`` every action name ordered by (ts, log_offset), repeats
     kept; ``clicked`` whether any event is a ``clickItem``.
     """
-    return _merge_panes(_expand(event_panes(events, slide_ms), window_ms, slide_ms))
-
-
-def _kept_panes(events: DataFrame, slide_ms: int) -> DataFrame:
-    """The pane table, written once with a reliable ``checkpoint()`` into the
-    shared folder instead of parsing and aggregating the logs for each reader."""
-    checkpoint_root(events.sparkSession)
-    return event_panes(events, slide_ms).checkpoint()
+    return _window_spans(event_panes(events, window_ms, slide_ms), window_ms, slide_ms) \
+        .select("mid", "first", "last", _distinct("p_uids").alias("uids"), _distinct("p_items").alias("item_ids"),
+                _gathered("p_events").alias("events"), _clicked().alias("clicked")) \
+        .select("mid", _window_ends(slide_ms).alias("window_end"), "uids", "item_ids", "events", "clicked")
 
 
-def _qualifying(panes: DataFrame, window_ms: int, slide_ms: int, min_accounts: int) -> DataFrame:
-    """Windows that alert, with their accounts, found from narrow evidence."""
-    narrow = _expand(panes.select("mid", "pane", "p_uids", "p_clicked"), window_ms, slide_ms)
-    return (narrow.groupBy("mid", "window_end")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("p_uids")))).alias("uids"),
-                 F.bool_or("p_clicked").alias("clicked"))
-            .where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
-            .select("mid", "window_end", "uids"))
+def _alerting(panes: DataFrame, window_ms: int, slide_ms: int, min_accounts: int) -> DataFrame:
+    """The runs of windows that alert, with their accounts."""
+    return _window_spans(panes, window_ms, slide_ms).withColumn("uids", _distinct("p_uids")) \
+        .where((F.size("uids") >= F.lit(min_accounts)) & ~_clicked())
 
 
-def _latest_of_minute(windows: DataFrame) -> DataFrame:
-    """Of each device's windows in one clock minute, the latest."""
-    latest = F.max_by(F.struct("mid", "window_end", "uids"), "window_end").alias("w")
-    return with_alert_id(windows).groupBy("alert_id").agg(latest).select("w.*")
+def _latest_of_minute(runs: DataFrame, slide_ms: int) -> DataFrame:
+    """Of each device's windows in one clock minute, the latest, as a run of its own."""
+    minute = lambda number: F.floor(number * F.lit(slide_ms) / F.lit(MINUTE_MS))
+    latest = F.filter(F.sequence("first", "last"), lambda e: (e == F.col("last")) | (minute(e) < minute(e + 1)))
+    order = Window.partitionBy("mid", "hour", minute(F.col("last"))).orderBy(F.desc("last"))
+    return runs.withColumn("last", F.explode(latest)).withColumn("first", F.col("last")) \
+        .withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
 
 
 def coupon_alerts(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                   min_accounts: int = MIN_ACCOUNTS, throttled: bool = False) -> DataFrame:
-    """``coupon_alert_rule`` over ``device_window_activity``, computed in two steps.
+    """``coupon_alert_rule`` over ``device_window_activity``, without the lists of windows that cannot alert.
 
-    First only the narrow evidence (coupon accounts and the click flag) is
-    expanded to find the qualifying windows; then just those windows are
-    expanded back to their panes and joined to the full pane rows.  Event
-    lists are never copied into windows that cannot alert.  With ``throttled``,
-    only the latest window of each device and clock minute gets its event list.
+    With ``throttled``, only the latest window of each device and clock minute is kept.
     """
-    panes = _kept_panes(events, slide_ms)
-    windows = _qualifying(panes, window_ms, slide_ms, min_accounts)
+    runs = _alerting(event_panes(events, window_ms, slide_ms), window_ms, slide_ms, min_accounts)
     if throttled:
-        windows = _latest_of_minute(windows)
-    k = F.explode(F.sequence(F.lit(1), F.lit(window_ms // slide_ms)))
-    wanted = windows.select("mid", "window_end", k.alias("k")).withColumn(
-        "pane", (F.col("window_end") / F.lit(slide_ms)).cast("long") - F.col("k")).drop("k")
-    evidence = wanted.join(panes, ["mid", "pane"], "inner")
-    return _merge_panes(evidence).select("mid", "window_end", "uids", "item_ids", "events")
+        runs = _latest_of_minute(runs, slide_ms)
+    return runs.select("mid", "first", "last", "uids", _distinct("p_items").alias("item_ids"), _gathered("p_events").alias("events")) \
+        .select("mid", _window_ends(slide_ms).alias("window_end"), "uids", "item_ids", "events")
 
 
 def throttled_accounts(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                        min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Device, accounts and end (``ts``) of each throttled alert, without event lists."""
-    panes = (events.withColumn("pane", _pane("ts", slide_ms)).groupBy("mid", "pane")
+    panes = (_by_hour(events.select("mid", "ts", "event_id", "uid"), window_ms, slide_ms).groupBy("mid", "hour", "pane")
              .agg(F.collect_set(F.when(F.col("event_id") == F.lit(COUPON), F.col("uid"))).alias("p_uids"),
                   F.coalesce(F.bool_or(F.col("event_id") == F.lit(CLICK)), F.lit(False)).alias("p_clicked")))
-    return _latest_of_minute(_qualifying(panes, window_ms, slide_ms, min_accounts)) \
-        .select("mid", "uids", F.col("window_end").alias("ts"))
+    return _latest_of_minute(_alerting(panes, window_ms, slide_ms, min_accounts), slide_ms) \
+        .select("mid", "uids", _window_ends(slide_ms).alias("ts"))
 
 
 def coupon_alert_rule(activity: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
