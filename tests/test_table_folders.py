@@ -12,6 +12,7 @@ JOBS = [
     stream_jobs.topic_source_job,
     stream_jobs.log_ingest_stream_job,
     stream_jobs.dau_stream_job,
+    stream_jobs.raw_log_archive_job,
 ]
 
 
