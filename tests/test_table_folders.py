@@ -13,6 +13,7 @@ JOBS = [
     stream_jobs.log_ingest_stream_job,
     stream_jobs.dau_stream_job,
     stream_jobs.raw_log_archive_job,
+    stream_jobs.topic_sink_job,
 ]
 
 
