@@ -14,6 +14,7 @@ JOBS = [
     stream_jobs.dau_stream_job,
     stream_jobs.raw_log_archive_job,
     stream_jobs.topic_sink_job,
+    stream_jobs.ingest_audit_job,
 ]
 
 
