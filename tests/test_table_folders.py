@@ -15,6 +15,7 @@ JOBS = [
     stream_jobs.raw_log_archive_job,
     stream_jobs.topic_sink_job,
     stream_jobs.ingest_audit_job,
+    stream_jobs.sale_detail_stream_job,
 ]
 
 
