@@ -16,6 +16,7 @@ JOBS = [
     stream_jobs.topic_sink_job,
     stream_jobs.ingest_audit_job,
     stream_jobs.sale_detail_stream_job,
+    stream_jobs.order_topics_sales_stream_job,
 ]
 
 
