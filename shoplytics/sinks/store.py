@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from shoplytics.operators.activity import DAU_COLUMNS, first_startup
 
 BATCH = "batch_id"
+COMPRESSION = {"parquet": "zstd", "text": "gzip"}
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple = (),
@@ -23,8 +24,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple = (
 
 
 def write_batches(df: DataFrame, path: str, partition_by: tuple = (), fmt: str = "parquet") -> None:
-    """Write several batches at once; ``df`` carries a ``batch_id`` column."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write several batches at once; ``df`` carries a ``batch_id`` column.
+
+    Files are compressed, text too: logs repeat their member names in every line.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION[fmt])
      .partitionBy(*partition_by, BATCH).format(fmt).save(path))
 
 

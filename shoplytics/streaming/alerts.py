@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.functions.alert_ids import MINUTE_MS
 from shoplytics.functions.clock import HOUR_MS
-from shoplytics.operators.alerts import MIN_ACCOUNTS, SLIDE_MS, WINDOW_MS, coupon_alerts, with_alert_id
+from shoplytics.operators.alerts import MIN_ACCOUNTS, WINDOW_MS, coupon_alerts, with_alert_id
 from shoplytics.operators.ingest import messages_as_logs, parse_event_logs
 from shoplytics.sinks.store import BATCH, AppendTable, KeyedTable, read_batches
 
@@ -36,13 +36,13 @@ def hour_of(ms: Column) -> Column:
     return F.floor(ms / F.lit(HOUR_MS)).cast("long")
 
 
-def touched_alerts(events: DataFrame) -> DataFrame:
-    """Device and ``alert_id`` of every minute in which a window with one of the ``events`` ends."""
-    first = F.col("ts") - F.pmod(F.col("ts"), F.lit(SLIDE_MS)) + F.lit(SLIDE_MS)
-    last = first + F.lit(WINDOW_MS - SLIDE_MS)
-    minutes = F.sequence(F.floor(first / MINUTE_MS), F.floor(last / MINUTE_MS))
-    return events.select("mid", F.explode(minutes).alias("minute")).distinct() \
-        .select("mid", (F.col("minute") * MINUTE_MS).alias("window_end")).transform(with_alert_id).select("mid", "alert_id")
+def touched_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``alerts`` of devices and clock minutes whose windows reach into the minute of one of the ``events``."""
+    minute, reach = lambda ms: F.floor(F.col(ms) / F.lit(MINUTE_MS)), WINDOW_MS // MINUTE_MS
+    hours = F.array_distinct(F.array(*[hour_of((minute("ts") + F.lit(n)) * F.lit(MINUTE_MS)) for n in (0, reach)]))
+    near = events.select(F.col("mid").alias("near_mid"), minute("ts").alias("near"), F.explode(hours).alias("near_hour")).distinct()
+    return alerts.join(near, (F.col("mid") == F.col("near_mid")) & (hour_of(F.col("ts")) == F.col("near_hour"))
+                       & (minute("ts") - F.col("near")).between(0, reach), "left_semi")
 
 
 def start_coupon_alerts(messages: DataFrame, events: AppendTable, index: KeyedTable, checkpoint: str, *,
@@ -67,13 +67,12 @@ def start_coupon_alerts(messages: DataFrame, events: AppendTable, index: KeyedTa
         hours = [row["hour"] for row in near.distinct().collect()]
         if not hours:
             return
-        touched = touched_alerts(new)
         known = stored.where(F.col("hour").isin(hours) & (F.col(BATCH) <= F.lit(batch_id))) \
             .join(new.select("mid").distinct(), "mid", "left_semi")
-        found = with_alert_id(coupon_alerts(known, min_accounts=min_accounts, throttled=True)) \
-            .join(touched, ["mid", "alert_id"], "left_semi").withColumnRenamed("window_end", "ts").select(*ALERT_COLUMNS).persist()
-        refuted = index.read(spark, hours, before=batch_id).select(*ALERT_COLUMNS) \
-            .join(touched, ["mid", "alert_id"], "left_semi").join(found.select("alert_id"), "alert_id", "left_anti").select(*ALERT_COLUMNS)
+        alerts = with_alert_id(coupon_alerts(known, min_accounts=min_accounts, throttled=True)).withColumnRenamed("window_end", "ts")
+        found = touched_alerts(alerts, new).select(*ALERT_COLUMNS).persist()
+        refuted = touched_alerts(index.read(spark, hours, before=batch_id).select(*ALERT_COLUMNS), new) \
+            .join(found.select("alert_id"), "alert_id", "left_anti").select(*ALERT_COLUMNS)
         changes = found.withColumn("deleted", F.lit(False)).unionByName(refuted.withColumn("deleted", F.lit(True)))
         index.upsert(changes.withColumn("hour", hour_of(F.col("ts"))), batch_id)
         found.unpersist()
