@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from shoplytics.llm import language_model
-from shoplytics.llm.language_model import HIDDEN, WORDS, ENDINGS, Network, Vocabulary, first_weights, in_lanes, score_documents
+from shoplytics.llm.language_model import HIDDEN, WORDS, ENDINGS, SCORE_LANES, Network, Vocabulary, even_lanes, first_weights, in_lanes, score_documents, windows
 
 SCHEMA = "doc_id long, text string, word string, n string"   # clashing extra names
 
@@ -82,6 +82,16 @@ def test_documents_stay_whole_in_lanes():
     assert [int((owner == i).sum()) for i in range(4)] == [5, 70, 1, 40] and (units[owner < 4] == owner[owner < 4]).all()
 
 
+def test_one_long_document_does_not_stretch_the_lanes_of_all():
+    documents = [np.full(n, i) for i, n in enumerate([40_000, *[50] * 2000])]
+    total = sum(map(len, documents))
+    units, owner = in_lanes(documents, even_lanes(documents, SCORE_LANES))
+    assert units.size < 2 * total
+    units, owner = in_lanes(documents, 64)   # lanes that have ended are not read on
+    read = [owners for *_, owners in windows(units, owner, len(documents))]
+    assert sum(int((owners < len(documents)).sum()) for owners in read) == total and sum(owners.size for owners in read) < 1.1 * total
+
+
 def test_no_documents(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert score_documents(nothing, nothing).count() == 0
