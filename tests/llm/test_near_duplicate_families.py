@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from shoplytics.llm import near_duplicates
@@ -55,3 +56,27 @@ def test_no_link_of_a_family_is_lost(spark, monkeypatch, bands_find_links):
     assert 1 < len(set(want.values())) < SIZE
     rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in rows} == want
+
+
+def meeting_rows(spark, docs: int, tokens: int):
+    """Made-up documents, each a group of its own, that all hold the same tokens."""
+    return spark.range(docs).selectExpr("id AS doc_id", "id AS group", "100L AS n", "5L AS needed", "125L AS reach", "true AS core", "true AS seek",
+                                        f"explode(sequence(1L, {tokens}L)) AS token")
+
+
+def test_documents_meet_once_however_many_tokens_they_share(spark):
+    guests, hosts = near_duplicates.meeting_places(meeting_rows(spark, 40, 30))
+    assert guests.count() == hosts.count() == 40
+
+
+def test_crowded_places_lose_no_meeting(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MEETING_SHINGLES", 5000)
+    guests, hosts = near_duplicates.meeting_places(meeting_rows(spark, 40, 30))
+    assert guests.select("seat").distinct().count() > 1
+    assert guests.join(hosts, "seat").select("doc_id", "group").distinct().count() == 40 * 40
+
+
+def test_shared_tokens_are_counted_over_several_products(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MATRIX_TOKENS", 3)
+    docs, groups = [np.array([9, 1, 4, 7, 8]), np.array([2])], [np.array([1, 4, 5, 9, 8]), np.array([3]), np.array([7, 2])]
+    assert near_duplicates.shared_tokens(docs, groups).tolist() == [[4, 0, 1], [0, 0, 1]]
